@@ -13,8 +13,8 @@ STANDARD_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}
 
 
 def is_base64(text: Column) -> Column:
-    """True when ``text`` is non-empty, correctly padded standard base64."""
-    return (F.length(text) > 0) & text.rlike(STANDARD_BASE64)
+    """True when ``text`` is correctly padded standard base64 (the empty string included)."""
+    return text.rlike(STANDARD_BASE64)
 
 
 def base64_to_hex(digest: Column) -> Column:
@@ -26,7 +26,7 @@ def base64_to_hex(digest: Column) -> Column:
     Spark's own decoder silently accepts unpadded or truncated input.
     """
     standard = F.translate(digest, "-_", "+/")
-    return F.when(is_base64(standard), F.lower(F.hex(F.unbase64(standard))))
+    return F.when((F.length(standard) > 0) & is_base64(standard), F.lower(F.hex(F.unbase64(standard))))
 
 
 def md5_hex(content: Column) -> Column:
