@@ -26,7 +26,7 @@ def base64_to_hex(digest: Column) -> Column:
     Spark's own decoder silently accepts unpadded or truncated input.
     """
     standard = F.translate(digest, "-_", "+/")
-    return F.when((F.length(standard) > 0) & is_base64(standard), F.lower(F.hex(F.unbase64(standard))))
+    return F.when((F.length(standard) > 0) & is_base64(standard), F.lower(F.hex(F.try_to_binary(standard, F.lit("base64")))))
 
 
 def md5_hex(content: Column) -> Column:

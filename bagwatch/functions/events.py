@@ -18,7 +18,7 @@ def body_text(data: Column) -> Column:
     and parse as JSON of any kind.  Anything else gives null, so one
     malformed event cannot stop a job.
     """
-    text = F.try_validate_utf8(F.unbase64(data).cast("string"))
+    text = F.try_validate_utf8(F.try_to_binary(data, F.lit("base64")).cast("string"))
     decoded = F.when(is_base64(data), text)
     return F.when(F.try_parse_json(decoded).isNotNull(), decoded)
 

@@ -186,7 +186,7 @@ def validate_notifications(notifications: DataFrame) -> tuple[DataFrame, DataFra
     """
     data = F.col("data")
     decodes = data.isNotNull() & is_base64(data)
-    text = F.try_validate_utf8(F.unbase64(data).cast("string"))
+    text = F.try_validate_utf8(F.try_to_binary(data, F.lit("base64")).cast("string"))
     parsed = F.try_parse_json(text)
     resource = F.col("resource_name")
     is_object = resource.rlike(ev.OBJECT_RESOURCE)
