@@ -58,11 +58,14 @@ def append_run(records: DataFrame, path: str, run_id: str) -> None:
 
 
 def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
-    """The rows of one run of a ``run_id``-partitioned ledger."""
+    """The rows of one run of a ``run_id``-partitioned ledger (none for an empty run)."""
+    folder = f"{path.rstrip('/')}/{RUN_ID}={run_id}"
+    if not storage.data_files(folder):
+        return spark.createDataFrame([], schemas.LEDGER)
     return (
         spark.read.schema(schemas.LEDGER)
         .option("basePath", path)
-        .parquet(f"{path.rstrip('/')}/{RUN_ID}={run_id}")
+        .parquet(folder)
         .select(*schemas.LEDGER_COLUMNS)
     )
 
