@@ -124,6 +124,34 @@ def _pairs_to_operations(pairs: DataFrame) -> DataFrame:
     )
 
 
+def file_histories(records: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per file: ``hist``, the distinct ``(version, *columns)`` of its rows.
+
+    This is the only shuffle of the file history: it is keyed by the file,
+    so a large bag spreads over all tasks, and the partial ``collect_set``
+    removes repeated rows before they leave the map side.  A file's history
+    holds at most one entry per run and checksum, so it stays small.
+    """
+    rows = _file_rows(records).join(run_versions(records), RUN).select(*FILE, "version", *columns)
+    entry = F.struct(F.col("version"), *[F.col(c) for c in columns])
+    return rows.groupBy(*FILE).agg(F.array_sort(F.collect_set(entry)).alias("hist"))
+
+
+def _file_cells(records: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct ``(file, version, *columns)`` rows, hash-partitioned by file.
+
+    The rows come back out of ``file_histories`` without another shuffle,
+    so windows over a file's versions run on the partitioning the history
+    was gathered with.
+    """
+    entries = file_histories(records, columns).select(*FILE, F.explode("hist").alias("h"))
+    return entries.select(*FILE, F.col("h.version").alias("version"), *[F.col(f"h.{c}").alias(c) for c in columns])
+
+
+# Stands in for a null checksum inside collected sets, which drop nulls.
+_NULL_MARK = "\u0000"
+
+
 def file_operations(records: DataFrame, match_on: str = "bag") -> DataFrame:
     """What happened to each file at each run, against the bag's previous run.
 
@@ -131,19 +159,45 @@ def file_operations(records: DataFrame, match_on: str = "bag") -> DataFrame:
     with those at ``v - 1``; a missing side counts as a single null.  Pairs
     give ``''`` (unchanged, kept), ``FILE_CREATED``, ``FILE_DELETED`` or
     ``NEW_VERSION_UPLOADED``; two nulls give no row.
+
+    Each file's history is shuffled once (see ``file_histories``).  A range
+    window over the file's versions then finds the checksums at ``v - 1``
+    and whether the file has rows at ``v + 1``; where it has none, the
+    deletion is reported at ``v + 1``.  A deletion past the bag's last run
+    finds no run in the final join with the (small) run table and drops out.
     """
     if match_on == "file_name":
         return file_operations_by_name(records)
     if match_on != "bag":
         raise ValueError("match_on must be 'bag' or 'file_name'")
-    runs = run_versions(records)
-    states = versioned_states(records, ["file_md5sum"]).select(*FILE, "version", "file_md5sum")
-    new = states.withColumnRenamed("file_md5sum", "new_md5sum")
-    old = states.select(
-        *FILE, (F.col("version") + 1).alias("version"), F.col("file_md5sum").alias("old_md5sum")
+    md5 = F.col("file_md5sum")
+    by_version = Window.partitionBy(*FILE).orderBy("version")
+    cells = (
+        _file_cells(records, ["file_md5sum"])
+        .withColumn(
+            "previous",
+            F.collect_set(F.coalesce(md5, F.lit(_NULL_MARK))).over(by_version.rangeBetween(-1, -1)),
+        )
+        .withColumn("has_next", F.count(F.lit(1)).over(by_version.rangeBetween(1, 1)) > 0)
+    )
+    previous = F.when(F.size("previous") > 0, F.col("previous")).otherwise(F.array(F.lit(_NULL_MARK)))
+    here = F.transform(previous, lambda old: F.struct(F.col("version").alias("v"), old.alias("old"), md5.alias("new")))
+    after = F.when(
+        ~F.col("has_next"),
+        F.array(F.struct((F.col("version") + 1).alias("v"), md5.alias("old"), F.lit(None).cast("string").alias("new"))),
+    ).otherwise(F.array())
+    pairs = cells.select(*FILE, F.explode(F.concat(here, after)).alias("p")).select(
+        *FILE,
+        F.col("p.v").alias("version"),
+        F.when(F.col("p.old") != _NULL_MARK, F.col("p.old")).alias("old_md5sum"),
+        F.col("p.new").alias("new_md5sum"),
+    )
+    return (
+        pairs.join(run_versions(records), [*BAG, "version"])
+        .withColumn("operation", classify(F.col("old_md5sum"), F.col("new_md5sum")))
+        .where(F.col("operation").isNotNull())
+        .select(*schemas.FILE_OPERATIONS_COLUMNS)
     )
-    pairs = new.join(old, [*FILE, "version"], "full_outer").join(runs, [*BAG, "version"])
-    return _pairs_to_operations(pairs)
 
 
 def running_manifest(records: DataFrame) -> DataFrame:
