@@ -6,7 +6,8 @@ its bags, each bag takes the smallest label among its checksums, and each
 label then jumps to its own label (pointer jumping), which halves chain
 lengths so rounds grow with the logarithm of a component's diameter.  The
 label table is checkpointed to the shared checkpoint folder every round to
-keep lineage short.  Checksums held by a single bag cannot link anything
+keep lineage short, and the edge table is checkpointed once so rounds
+never recompute it from the ledger.  Checksums held by a single bag cannot link anything
 and are dropped before the first round.
 """
 
@@ -29,6 +30,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     """``(key, label)`` for every key of ``edges(key, link)``; label = smallest key of its component."""
     spark = edges.sparkSession
     shared_scratch_root(spark)
+    edges = edges.checkpoint()
     labels = edges.select("key").distinct().withColumn("label", F.col("key")).checkpoint()
     for _ in range(max_rounds):
         by_link = edges.join(labels, "key").groupBy("link").agg(F.min("label").alias("label"))

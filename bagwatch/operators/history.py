@@ -206,21 +206,27 @@ def running_manifest(records: DataFrame) -> DataFrame:
     Each (file, run) cell carries the distinct ``(file_size,
     file_updated_date, file_md5sum)`` of the file at that run, or one
     all-null triple where it was absent.  The grid is the result, so it is
-    built here; the join of files to runs on the bag key is split by
-    adaptive skew handling when one bag dominates.
+    built here, but from the per-file histories: the grid rows of a file
+    are generated next to its history (the run table is joined by
+    broadcast when it is small) and both are grouped per cell within the
+    file's partition.
     """
+    columns = ["file_size", "file_updated_date", "file_md5sum"]
     runs = run_versions(records)
-    files = _file_rows(records).select(*FILE).distinct()
-    states = versioned_states(
-        records, ["file_size", "file_updated_date", "file_md5sum"]
-    ).drop("fixity_date")
-    return files.join(runs, BAG).join(states, [*FILE, "version"], "left").select(
-        "version",
-        *FILE,
-        "file_size",
-        "file_updated_date",
-        "fixity_date",
-        "file_md5sum",
+    cells = _file_cells(records, columns)
+    grid = cells.select(*FILE).distinct().join(runs, BAG).select(
+        *FILE, "version", "fixity_date", F.lit(None).cast("struct<file_size:bigint,file_updated_date:timestamp,file_md5sum:string>").alias("values")
+    )
+    held = cells.select(
+        *FILE, "version", F.lit(None).cast("timestamp").alias("fixity_date"), F.struct(*columns).alias("values")
+    )
+    per_cell = grid.unionByName(held).groupBy(*FILE, "version").agg(
+        F.max("fixity_date").alias("fixity_date"), F.collect_set("values").alias("values")
+    )
+    return per_cell.select(
+        "version", *FILE, "fixity_date", F.explode_outer("values").alias("v")
+    ).select(
+        "version", *FILE, "v.file_size", "v.file_updated_date", "fixity_date", "v.file_md5sum"
     )
 
 

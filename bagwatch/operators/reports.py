@@ -22,6 +22,7 @@ from bagwatch.operators.history import (
     BAG,
     FILE,
     RUN,
+    _file_cells,
     _file_rows,
     _in_runs,
     classify,
@@ -102,22 +103,30 @@ def file_history_stats(records: DataFrame) -> DataFrame:
 
 
 def _consecutive(records: DataFrame, columns: list[str], join_on: list[str]) -> DataFrame:
-    """Pairs of a file's rows at runs v - 1 and v, equal on ``join_on`` columns."""
-    states = versioned_states(records, columns)
+    """Pairs of a file's rows at runs v - 1 and v with all ``columns`` present.
+
+    Built from the per-file histories: a range window over the file's
+    versions collects the rows at ``v - 1``, so the comparison needs no
+    self-join and no shuffle beyond the one gathering the histories.
+    Returns ``fixity_date`` (of run v), the shared ``join_on`` columns and
+    ``old_``/``new_`` versions of the others.
+    """
+    cells = _file_cells(records, ["fixity_date", *columns])
     for c in columns:
-        states = states.where(F.col(c).isNotNull())
-    old = states.select(
-        *FILE,
-        (F.col("version") + 1).alias("version"),
-        *[F.col(c).alias(c if c in join_on else "old_" + c) for c in columns],
-    )
-    new = states.select(
+        cells = cells.where(F.col(c).isNotNull())
+    by_version = Window.partitionBy(*FILE).orderBy("version").rangeBetween(-1, -1)
+    previous = F.collect_set(F.struct(*columns)).over(by_version)
+    pairs = cells.withColumn("previous", previous).withColumn("old", F.explode("previous"))
+    for c in join_on:
+        pairs = pairs.where(F.col(c) == F.col(f"old.{c}"))
+    others = [c for c in columns if c not in join_on]
+    return pairs.select(
         *FILE,
-        "version",
         "fixity_date",
-        *[F.col(c).alias(c if c in join_on else "new_" + c) for c in columns],
+        *join_on,
+        *[F.col(f"old.{c}").alias("old_" + c) for c in others],
+        *[F.col(c).alias("new_" + c) for c in others],
     )
-    return new.join(old, [*FILE, "version", *join_on])
 
 
 def silent_corruption(records: DataFrame) -> DataFrame:
