@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bagwatch import schemas
 from bagwatch.functions.checksums import md5_hex
-from bagwatch.operators.inventory import bag_payload, discover_bags
+from bagwatch.operators.inventory import bag_payload
 
 BAG = ["bucket", "bag"]
 OBJECT = ["bucket", "name"]
@@ -61,18 +61,17 @@ class SweepPlan:
     summary: DataFrame  # bucket, bag, n_records (null when skipped)
 
 
-def plan_snapshot(
-    objects: DataFrame,
-    contents: DataFrame,
-    run_time: datetime,
-    bags: DataFrame | None = None,
-) -> SweepPlan:
-    """Plan a run over ``objects`` (hex digests), for all bags or the given ones."""
-    considered = discover_bags(objects) if bags is None else bags.select(*BAG).distinct()
-    payload = fill_missing_md5(bag_payload(objects, considered), contents)
-    skipped = payload.where(F.col("md5sum").isNull()).select(*BAG).distinct()
-    complete = payload.join(skipped, BAG, "left_anti")
-    records = snapshot_records(complete, run_time)
+def candidate_payload(objects: DataFrame, contents: DataFrame, bags: DataFrame | None = None) -> DataFrame:
+    """Payload of the considered bags with missing MD5s filled from contents."""
+    considered = None if bags is None else bags.select(*BAG).distinct()
+    return fill_missing_md5(bag_payload(objects, considered), contents)
+
+
+def decide(filled: DataFrame, run_time: datetime, bags: DataFrame | None = None) -> SweepPlan:
+    """Split a filled payload into what the run snapshots and what it skips."""
+    considered = filled.select(*BAG).distinct() if bags is None else bags.select(*BAG).distinct()
+    skipped = filled.where(F.col("md5sum").isNull()).select(*BAG).distinct()
+    complete = filled.join(skipped, BAG, "left_anti")
     counts = complete.groupBy(*BAG).agg(F.count("*").alias("n_records"))
     summary = (
         considered.join(counts, BAG, "left")
@@ -84,7 +83,17 @@ def plan_snapshot(
             .alias("n_records"),
         )
     )
-    return SweepPlan(considered, complete, records, skipped, summary)
+    return SweepPlan(considered, complete, snapshot_records(complete, run_time), skipped, summary)
+
+
+def plan_snapshot(
+    objects: DataFrame,
+    contents: DataFrame,
+    run_time: datetime,
+    bags: DataFrame | None = None,
+) -> SweepPlan:
+    """Plan a run over ``objects`` (hex digests), for all bags or the given ones."""
+    return decide(candidate_payload(objects, contents, bags), run_time, bags)
 
 
 def ledger_rows(records: DataFrame) -> DataFrame:

@@ -56,14 +56,12 @@ def snapshot_bags(
     reported, never written with a gap.  The run is appended under
     ``run_id``, so a retry replaces it.
     """
-    plan = snapshots.plan_snapshot(objects, contents, run_time, bags)
-    payload = materialize(plan.payload, "payload")
-    written = materialize(manifests.write_manifests(payload, manifest_root), "manifests")
-    ledger.append_run(snapshots.snapshot_records(payload, run_time), ledger_path, run_id)
-    summary = materialize(plan.summary, "summary")
-    skipped = summary.where(F.col("n_records").isNull()).select("bucket", "bag")
+    filled = materialize(snapshots.candidate_payload(objects, contents, bags), "payload")
+    plan = snapshots.decide(filled, run_time, bags)
+    written = materialize(manifests.write_manifests(plan.payload, manifest_root), "manifests")
+    ledger.append_run(plan.records, ledger_path, run_id)
     appended = ledger.read_run(objects.sparkSession, ledger_path, run_id)
-    return RunResult(appended, written, skipped, summary)
+    return RunResult(appended, written, plan.skipped, plan.summary)
 
 
 def run_sweep(
