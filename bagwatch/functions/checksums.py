@@ -150,3 +150,15 @@ def crc32c_hex_values(values: pd.Series) -> pd.Series:
 def crc32c_hex(content: pd.Series) -> pd.Series:
     """Spark column function: CRC-32C of a binary column as lowercase hex."""
     return crc32c_hex_values(content)
+
+
+def crc32c_combine(crc_a: int, crc_b: int, length_b: int) -> int:
+    """CRC-32C of A followed by B, from the CRCs of both parts and B's length.
+
+    Lets a file be hashed in chunks of bounded size: the register of A is
+    shifted past B's length with the "append zeros" operators and combined
+    with B's own CRC.
+    """
+    state = _setup()
+    shifted = _shift(state["byte_powers"], np.array([crc_a], dtype=np.uint32), np.array([length_b], dtype=np.int64))
+    return int(shifted[0]) ^ crc_b
