@@ -64,15 +64,6 @@ def with_versions(records: DataFrame) -> DataFrame:
     )
 
 
-def versioned_states(records: DataFrame, columns: list[str], keys: list[str] = FILE) -> DataFrame:
-    """Distinct ``keys + columns`` per file and run, tagged with ``version``.
-
-    The distinct runs before the join so copies are removed map-side.
-    """
-    rows = _file_rows(records).select(*BAG, *[k for k in keys if k not in BAG], "fixity_date", *columns)
-    return rows.distinct().join(run_versions(records), RUN)
-
-
 def classify(old: Column, new: Column) -> Column:
     """Operation label for a pair of checksums; null for two nulls."""
     return (
@@ -170,28 +161,7 @@ def file_operations(records: DataFrame, match_on: str = "bag") -> DataFrame:
         return file_operations_by_name(records)
     if match_on != "bag":
         raise ValueError("match_on must be 'bag' or 'file_name'")
-    md5 = F.col("file_md5sum")
-    by_version = Window.partitionBy(*FILE).orderBy("version")
-    cells = (
-        _file_cells(records, ["file_md5sum"])
-        .withColumn(
-            "previous",
-            F.collect_set(F.coalesce(md5, F.lit(_NULL_MARK))).over(by_version.rangeBetween(-1, -1)),
-        )
-        .withColumn("has_next", F.count(F.lit(1)).over(by_version.rangeBetween(1, 1)) > 0)
-    )
-    previous = F.when(F.size("previous") > 0, F.col("previous")).otherwise(F.array(F.lit(_NULL_MARK)))
-    here = F.transform(previous, lambda old: F.struct(F.col("version").alias("v"), old.alias("old"), md5.alias("new")))
-    after = F.when(
-        ~F.col("has_next"),
-        F.array(F.struct((F.col("version") + 1).alias("v"), md5.alias("old"), F.lit(None).cast("string").alias("new"))),
-    ).otherwise(F.array())
-    pairs = cells.select(*FILE, F.explode(F.concat(here, after)).alias("p")).select(
-        *FILE,
-        F.col("p.v").alias("version"),
-        F.when(F.col("p.old") != _NULL_MARK, F.col("p.old")).alias("old_md5sum"),
-        F.col("p.new").alias("new_md5sum"),
-    )
+    pairs = _pairs_by_version(_file_cells(records, ["file_md5sum"]), FILE)
     return (
         pairs.join(run_versions(records), [*BAG, "version"])
         .withColumn("operation", classify(F.col("old_md5sum"), F.col("new_md5sum")))
@@ -230,58 +200,109 @@ def running_manifest(records: DataFrame) -> DataFrame:
     )
 
 
-def _name_states(records: DataFrame, columns: list[str]) -> DataFrame:
-    """Distinct ``file_name, version, columns`` of versioned rows, any bucket or bag."""
-    return versioned_states(records, columns).select("file_name", "version", *columns).distinct()
+def name_histories(records: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per file name: ``hist`` of ``(version, *columns)`` over every bag, and its ``bags``.
+
+    Versions are each row's version in its own bag.  One shuffle keyed by the
+    name gathers both arrays; a name occurs in few bags (one per bucket that
+    repeats the path), so ``bags`` stays small.
+    """
+    rows = _file_rows(records).join(run_versions(records), RUN)
+    entry = F.struct(F.col("version"), *[F.col(c) for c in columns])
+    return rows.groupBy("file_name").agg(
+        F.array_sort(F.collect_set(entry)).alias("hist"),
+        F.collect_set(F.struct("bucket", "bag")).alias("bags"),
+    )
 
 
 def current_manifest_by_name(records: DataFrame) -> DataFrame:
     """Current manifest that matches history on the file name alone.
 
-    Compatible with older deployments whose views ignored bucket and bag
-    when matching files: per file name the rows at the greatest version any
-    of its bags reached are kept, with metadata taken from any row with that
+    Compatible with consumers of views that ignored bucket and bag when
+    matching files: per file name the rows at the greatest version any of
+    its bags reached are kept, with metadata taken from any row with that
     name and version.  Equals ``current_manifest`` when every file name
-    occurs in one bag only.  Computed per bag's last run, without the grid.
+    occurs in one bag only.
     """
-    runs = run_versions(records)
-    last = runs.groupBy(*BAG).agg(
-        F.max("version").alias("version"), F.max("fixity_date").alias("fixity_date")
+    columns = ["file_size", "file_updated_date", "file_md5sum"]
+    last = run_versions(records).groupBy(*BAG).agg(
+        F.max("version").alias("last_version"), F.max("fixity_date").alias("fixity_date")
+    )
+    names = name_histories(records, columns)
+    per_bag = names.select("file_name", "hist", F.explode("bags").alias("b")).select(
+        "file_name", "hist", F.col("b.bucket").alias("bucket"), F.col("b.bag").alias("bag")
+    ).join(last, BAG)
+    best = F.max("last_version").over(Window.partitionBy("file_name"))
+    kept = per_bag.withColumn("best", best).where(F.col("last_version") == F.col("best"))
+    values = kept.select(
+        *BAG,
+        "file_name",
+        "fixity_date",
+        F.explode(F.filter("hist", lambda h: h["version"] == F.col("best"))).alias("h"),
     )
-    files = _file_rows(records).select(*FILE).distinct()
-    candidates = files.join(last, BAG)
-    best = candidates.groupBy("file_name").agg(F.max("version").alias("version"))
-    kept = candidates.join(best, ["file_name", "version"], "left_semi")
-    states = _name_states(records, ["file_size", "file_updated_date", "file_md5sum"])
     return (
-        kept.join(states, ["file_name", "version"], "left")
-        .where(F.col("file_md5sum").isNotNull())
-        .select(*schemas.CURRENT_MANIFEST_COLUMNS)
+        values.where(F.col("h.file_md5sum").isNotNull())
+        .select(
+            *BAG,
+            "file_name",
+            F.col("h.file_size").alias("file_size"),
+            F.col("h.file_updated_date").alias("file_updated_date"),
+            "fixity_date",
+            F.col("h.file_md5sum").alias("file_md5sum"),
+        )
         .distinct()
     )
 
 
+def _pairs_by_version(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """Checksum pairs at ``v`` against ``v - 1`` from distinct ``keys, version, file_md5sum`` rows.
+
+    A range window over each key's versions gives the checksums at
+    ``v - 1`` and whether rows exist at ``v + 1``; where none do, a deletion
+    pair is emitted at ``v + 1``.
+    """
+    md5 = F.col("file_md5sum")
+    by_version = Window.partitionBy(*keys).orderBy("version")
+    marked = cells.withColumn(
+        "previous", F.collect_set(F.coalesce(md5, F.lit(_NULL_MARK))).over(by_version.rangeBetween(-1, -1))
+    ).withColumn("has_next", F.count(F.lit(1)).over(by_version.rangeBetween(1, 1)) > 0)
+    previous = F.when(F.size("previous") > 0, F.col("previous")).otherwise(F.array(F.lit(_NULL_MARK)))
+    here = F.transform(previous, lambda old: F.struct(F.col("version").alias("v"), old.alias("old"), md5.alias("new")))
+    after = F.when(
+        ~F.col("has_next"),
+        F.array(F.struct((F.col("version") + 1).alias("v"), md5.alias("old"), F.lit(None).cast("string").alias("new"))),
+    ).otherwise(F.array())
+    extra = [c for c in marked.columns if c not in (*keys, "version", "file_md5sum", "previous", "has_next")]
+    return marked.select(*keys, *extra, F.explode(F.concat(here, after)).alias("p")).select(
+        *keys,
+        *extra,
+        F.col("p.v").alias("version"),
+        F.when(F.col("p.old") != _NULL_MARK, F.col("p.old")).alias("old_md5sum"),
+        F.col("p.new").alias("new_md5sum"),
+    )
+
+
 def file_operations_by_name(records: DataFrame) -> DataFrame:
     """File operations that match history on file name and version alone.
 
-    Compatible with older deployments: checksums at ``(file_name, v)`` are
-    collected from every bucket and bag, where ``v`` is each row's version in
-    its own bag.  Rows are formed only where the name has rows at ``v`` or
-    ``v - 1`` somewhere, which are the only cells that do not pair two
-    nulls, so the file x run grid is never built.
+    Compatible with consumers of views that ignored bucket and bag:
+    checksums at ``(file_name, v)`` are collected from every bucket and
+    bag, where ``v`` is each row's version in its own bag, and every bag
+    holding the name reports the pair at each of its runs ``v``.  Pairs are
+    derived once per name from its history and then attached to the name's
+    bags that have a run ``v``.
     """
-    runs = run_versions(records)
-    files = _file_rows(records).select(*FILE).distinct()
-    states = _name_states(records, ["file_md5sum"])
-    keys = (
-        states.select("file_name", "version")
-        .unionByName(states.select("file_name", (F.col("version") + 1).alias("version")))
-        .distinct()
+    names = name_histories(records, ["file_md5sum"])
+    cells = names.select("file_name", "bags", F.explode("hist").alias("h")).select(
+        "file_name", "bags", F.col("h.version").alias("version"), F.col("h.file_md5sum").alias("file_md5sum")
     )
-    cells = keys.join(files, "file_name").join(runs, [*BAG, "version"])
-    new = states.withColumnRenamed("file_md5sum", "new_md5sum")
-    old = states.select(
-        "file_name", (F.col("version") + 1).alias("version"), F.col("file_md5sum").alias("old_md5sum")
+    pairs = _pairs_by_version(cells, ["file_name"])
+    per_bag = pairs.select(
+        "file_name", "version", "old_md5sum", "new_md5sum", F.explode("bags").alias("b")
+    ).select(F.col("b.bucket").alias("bucket"), F.col("b.bag").alias("bag"), "file_name", "version", "old_md5sum", "new_md5sum")
+    return (
+        per_bag.join(run_versions(records), [*BAG, "version"])
+        .withColumn("operation", classify(F.col("old_md5sum"), F.col("new_md5sum")))
+        .where(F.col("operation").isNotNull())
+        .select(*schemas.FILE_OPERATIONS_COLUMNS)
     )
-    pairs = cells.join(new, ["file_name", "version"], "left").join(old, ["file_name", "version"], "left")
-    return _pairs_to_operations(pairs)
