@@ -85,15 +85,16 @@ def start_fixity_on_change(
     the ledger) and appends the run as ``<run_prefix>-<batch id>``, so a
     replayed batch replaces its own run.
     """
-    from bagwatch.plans.jobs import snapshot_bags
+    from bagwatch.plans.jobs import materialize, snapshot_bags
 
     clock = clock or RunClock()
-    known = inventory.discover_bags(raw_objects)
-    objects = inventory.normalize_checksums(raw_objects)
+    # The listing is read once per query start, not once per micro-batch.
+    objects = materialize(inventory.normalize_checksums(raw_objects), "listing")
+    known = materialize(inventory.discover_bags(objects), "known-bags")
     events = notes.drop_manifest_events(notes.decode_notifications(notifications))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        bags = notes.route_notifications(batch, known).select("bucket", "bag").distinct()
+        bags = materialize(notes.route_notifications(batch, known).select("bucket", "bag").distinct(), "routed")
         if bags.isEmpty():
             return
         snapshot_bags(
