@@ -457,16 +457,7 @@ def bucket_totals_by_month(
     runs = run_versions(records)
     order = Window.partitionBy(*BAG).orderBy("fixity_date")
     spans = runs.withColumn("next_run", F.lead("fixity_date").over(order))
-    state = (
-        _file_rows(records)
-        .where(F.col("file_md5sum").isNotNull())
-        .select(*schemas.CURRENT_MANIFEST_COLUMNS)
-        .distinct()
-        .groupBy(*FILE, "fixity_date")
-        .agg(F.sum("file_size").alias("bytes"))
-        .groupBy(*RUN)
-        .agg(F.count("*").alias("n_files"), F.sum("bytes").alias("bytes"))
-    )
+    state = _run_totals(records)
     ends = F.array(
         *[
             F.struct(F.lit(m.date()).alias("month"), F.lit(_next_month(m)).alias("end"))
@@ -498,6 +489,33 @@ def bucket_totals_by_month(
     )
 
 
+def _run_totals(records: DataFrame) -> DataFrame:
+    """Per run: files held (name and MD5 present) and the bytes of their distinct rows."""
+    return (
+        _file_rows(records)
+        .where(F.col("file_md5sum").isNotNull())
+        .select(*schemas.CURRENT_MANIFEST_COLUMNS)
+        .distinct()
+        .groupBy(*FILE, "fixity_date")
+        .agg(F.sum("file_size").alias("bytes"))
+        .groupBy(*RUN)
+        .agg(F.count("*").alias("n_files"), F.sum("bytes").alias("bytes"))
+    )
+
+
+def bag_run_totals(records: DataFrame) -> DataFrame:
+    """Files and bytes each bag held at every one of its runs: the bag's growth curve.
+
+    A run whose rows all lack a name or an MD5 holds 0 files and 0 bytes.
+    """
+    return run_versions(records).join(_run_totals(records), RUN, "left").select(
+        *RUN,
+        "version",
+        F.coalesce("n_files", F.lit(0)).cast("long").alias("n_files"),
+        F.coalesce("bytes", F.lit(0)).cast("long").alias("total_bytes"),
+    )
+
+
 def _next_month(m: datetime) -> datetime:
     return utc(m.year + 1, 1, 1) if m.month == 12 else utc(m.year, m.month + 1, 1)
 

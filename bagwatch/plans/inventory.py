@@ -90,3 +90,10 @@ def run_summary(spark: SparkSession, tables_dir: str, run_time: datetime = RUN_T
     tables = ArchiveTables(spark, tables_dir)
     objects = inventory.scan_objects(tables.raw_objects(), tables.bucket_settings())
     return snapshots.plan_snapshot(objects, tables.contents(), run_time).summary
+
+
+def sweep_skips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects that would make a sweep skip their bag, with why."""
+    tables = ArchiveTables(spark, tables_dir)
+    objects = inventory.scan_objects(tables.raw_objects(), tables.bucket_settings())
+    return snapshots.sweep_skips(tables.raw_objects(), objects, tables.contents())

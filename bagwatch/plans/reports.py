@@ -117,6 +117,11 @@ def mass_deletion_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.mass_deletion_runs(_ledger(spark, tables_dir))
 
 
+def bag_run_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes per bag at every run."""
+    return reports.bag_run_totals(_ledger(spark, tables_dir))
+
+
 def bucket_totals_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files and bytes per bucket at every month end."""
     return reports.bucket_totals_by_month(_ledger(spark, tables_dir))
