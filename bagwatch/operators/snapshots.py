@@ -100,26 +100,15 @@ def sweep_skips(raw_objects: DataFrame, objects: DataFrame, contents: DataFrame)
     """Payload objects that stop their bag from being snapshotted, with the evidence.
 
     ``objects`` is the scanned listing (hex digests) the run works on.  For
-    each payload object still lacking an MD5 after filling from stored
-    bytes: its bag, the digest as the store listed it (null, or a value that
-    does not decode) and whether the store holds bytes for it.
+    each payload object still lacking an MD5 after filling from stored bytes
+    (so the store holds no bytes for it): its bag and the digest as the
+    store listed it, null for composite uploads or a value that does not
+    decode.
     """
     filled = candidate_payload(objects, contents)
     lacking = filled.where(F.col("md5sum").isNull()).select(*BAG, "name", "size", "updated")
     listed = raw_objects.select(*OBJECT, F.col("md5_hash").alias("listed_md5_hash")).distinct()
-    stored = contents.select(*OBJECT).distinct().withColumn("has_content", F.lit(True))
-    return (
-        lacking.join(listed, OBJECT, "left")
-        .join(stored, OBJECT, "left")
-        .select(
-            *BAG,
-            "name",
-            "size",
-            "updated",
-            "listed_md5_hash",
-            F.coalesce("has_content", F.lit(False)).alias("has_content"),
-        )
-    )
+    return lacking.join(listed, OBJECT, "left").select(*BAG, "name", "size", "updated", "listed_md5_hash")
 
 
 def ledger_rows(records: DataFrame) -> DataFrame:
