@@ -22,10 +22,6 @@ from bagwatch.sources.storage import shared_scratch_root
 MAX_ROUNDS = 200
 
 
-def _min_label(edges: DataFrame, labels: DataFrame, by: str) -> DataFrame:
-    return edges.join(labels, "key").groupBy(by).agg(F.min("label").alias("label"))
-
-
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(key, label)`` for every key of ``edges(key, link)``; label = smallest key of its component."""
     spark = edges.sparkSession

@@ -106,15 +106,6 @@ def manifest_as_of(records: DataFrame, as_of: datetime) -> DataFrame:
     return current_manifest(records.where(F.col("fixity_date") <= F.lit(as_of)))
 
 
-def _pairs_to_operations(pairs: DataFrame) -> DataFrame:
-    return (
-        pairs.withColumn("operation", classify(F.col("old_md5sum"), F.col("new_md5sum")))
-        .where(F.col("operation").isNotNull())
-        .select(*schemas.FILE_OPERATIONS_COLUMNS)
-        .distinct()
-    )
-
-
 def file_histories(records: DataFrame, columns: list[str]) -> DataFrame:
     """One row per file: ``hist``, the distinct ``(version, *columns)`` of its rows.
 
