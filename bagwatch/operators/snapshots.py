@@ -109,7 +109,3 @@ def sweep_skips(raw_objects: DataFrame, objects: DataFrame, contents: DataFrame)
     lacking = filled.where(F.col("md5sum").isNull()).select(*BAG, "name", "size", "updated")
     listed = raw_objects.select(*OBJECT, F.col("md5_hash").alias("listed_md5_hash")).distinct()
     return lacking.join(listed, OBJECT, "left").select(*BAG, "name", "size", "updated", "listed_md5_hash")
-
-
-def ledger_rows(records: DataFrame) -> DataFrame:
-    return records.select(*schemas.LEDGER_COLUMNS)

@@ -2,10 +2,11 @@
 
 Layout: a Parquet dataset partitioned by ``run_id``.  Each run is written as
 one unit with dynamic partition overwrite, so a retried run replaces its own
-partition instead of duplicating it, and the committer publishes the
-partition only when every task has finished, so readers never see half a
-run.  A plain Parquet file or folder (for example an export of an older
-ledger) can be read the same way.
+partition instead of duplicating it.  After the write commits, a marker
+``_runs/<run_id>`` is written, and readers keep only runs with a marker: on
+stores where the committer's renames are copies, a run being published is
+invisible until it is complete.  A plain Parquet file or folder (for
+example an export of an older ledger) is read as it is.
 """
 
 from __future__ import annotations
@@ -14,20 +15,43 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bagwatch import schemas
 from bagwatch.sources import storage
 
 RUN_ID = "run_id"
+MARKERS = "_runs"
+
+
+def _markers(path: str) -> str:
+    return f"{path.rstrip('/')}/{MARKERS}"
+
+
+def committed_runs(path: str) -> list[str]:
+    """Run ids whose write has completed, from the marker folder."""
+    from pyarrow import fs as pafs
+
+    fs, folder = storage.filesystem(_markers(path))
+    if fs.get_file_info(folder).type == pafs.FileType.NotFound:
+        return []
+    return sorted(i.base_name for i in fs.get_file_info(pafs.FileSelector(folder)) if i.type == pafs.FileType.File)
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Every ledger row as stored, bound by name to the declared schema."""
+    """Every ledger row as stored, bound by name to the declared schema.
+
+    For a run-partitioned ledger only committed runs are read; the filter
+    is on the partition column, so unfinished runs are pruned, not scanned.
+    """
     if not storage.data_files(path):
         return spark.createDataFrame([], schemas.LEDGER)
-    return (
-        spark.read.schema(schemas.LEDGER).parquet(path).select(*schemas.LEDGER_COLUMNS)
-    )
+    if storage.exists(_markers(path)):
+        schema = T.StructType([*schemas.LEDGER.fields, T.StructField(RUN_ID, T.StringType())])
+        rows = spark.read.schema(schema).parquet(path).where(F.col(RUN_ID).isin(committed_runs(path)))
+    else:
+        rows = spark.read.schema(schemas.LEDGER).parquet(path)
+    return rows.select(*schemas.LEDGER_COLUMNS)
 
 
 def open_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -55,12 +79,14 @@ def append_run(records: DataFrame, path: str, run_id: str) -> None:
         .partitionBy(RUN_ID)
         .parquet(path)
     )
+    storage.make_dirs(_markers(path))
+    storage.write_text(f"{_markers(path)}/{run_id}", run_id)
 
 
 def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
     """The rows of one run of a ``run_id``-partitioned ledger (none for an empty run)."""
     folder = f"{path.rstrip('/')}/{RUN_ID}={run_id}"
-    if not storage.data_files(folder):
+    if run_id not in committed_runs(path) or not storage.data_files(folder):
         return spark.createDataFrame([], schemas.LEDGER)
     return (
         spark.read.schema(schemas.LEDGER)
@@ -83,6 +109,8 @@ def replace_ledger(spark: SparkSession, rows: DataFrame, path: str) -> None:
     rows.select(*schemas.LEDGER_COLUMNS).withColumn(RUN_ID, F.lit("compacted")).write.partitionBy(
         RUN_ID
     ).parquet(staged)
+    storage.make_dirs(_markers(staged))
+    storage.write_text(f"{_markers(staged)}/compacted", "compacted")
     if storage.exists(target):
         storage.rename(target, f"{target}.replaced-{token}")
     storage.rename(staged, target)

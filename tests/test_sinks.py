@@ -117,3 +117,12 @@ def test_emptied_bag_keeps_last_files(spark, workdir):
     assert result.summary.collect()[0].n_records == 0
     assert result.appended.count() == 0
     assert history.current_manifest(ledger.read_ledger(spark, path)).count() == 2
+
+
+def test_runs_without_marker_stay_invisible(spark, workdir):
+    path = os.path.join(workdir, "ledger")
+    ledger.append_run(build_ledger(spark, [("b", "x", "x/data/f", "A", 1)]), path, "r1")
+    # A run whose files are in place but whose commit marker is not yet written.
+    build_ledger(spark, [("b", "x", "x/data/g", "B", 2)]).write.parquet(os.path.join(path, "run_id=r2"))
+    assert ledger.read_ledger(spark, path).count() == 1
+    assert ledger.committed_runs(path) == ["r1"]
