@@ -23,7 +23,7 @@ def versioned_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files of each bag's latest run that have a checksum."""
-    return history.current_manifest(ArchiveTables(spark, tables_dir).ledger())
+    return history.current_manifest(ArchiveTables(spark, tables_dir).latest_ledger())
 
 
 def current_manifest_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ def _ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return history.current_manifest(_ledger(spark, tables_dir))
+    return history.current_manifest(ArchiveTables(spark, tables_dir).latest_ledger())
 
 
 def _operations(spark: SparkSession, tables_dir: str) -> DataFrame:

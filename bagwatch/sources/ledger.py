@@ -54,6 +54,50 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(*schemas.LEDGER_COLUMNS)
 
 
+# Most partitions a current-state read lists by name before it stops pruning.
+MAX_PRUNED_RUNS = 100_000
+
+
+def read_latest_runs(spark: SparkSession, path: str) -> DataFrame:
+    """Ledger rows of the partitions that hold some bag's latest run.
+
+    Current-state reports only look at each bag's latest run.  In a
+    run-partitioned ledger those runs sit in the most recent partitions, so
+    the latest run of every bag is found from a scan of four columns and
+    the ledger is then read with a partition filter on ``run_id``: older
+    partitions are never opened.  ``current_manifest`` of the result equals
+    that of the whole ledger.  Other layouts are read whole.
+    """
+    if not storage.exists(_markers(path)):
+        return read_ledger(spark, path)
+    committed = committed_runs(path)
+    schema = T.StructType([*schemas.LEDGER.fields, T.StructField(RUN_ID, T.StringType())])
+    index = (
+        spark.read.schema(schema)
+        .parquet(path)
+        .where(F.col(RUN_ID).isin(committed))
+        .select("bucket", "bag", "fixity_date", RUN_ID)
+        .where(F.col("bucket").isNotNull() & F.col("bag").isNotNull() & F.col("fixity_date").isNotNull())
+    )
+    latest = index.groupBy("bucket", "bag").agg(F.max("fixity_date").alias("fixity_date"))
+    holders = (
+        index.join(latest, ["bucket", "bag", "fixity_date"], "left_semi")
+        .select(RUN_ID)
+        .distinct()
+        .limit(MAX_PRUNED_RUNS + 1)
+        .collect()
+    )
+    if len(holders) > MAX_PRUNED_RUNS:
+        return read_ledger(spark, path)
+    keep = [r[RUN_ID] for r in holders]
+    return (
+        spark.read.schema(schema)
+        .parquet(path)
+        .where(F.col(RUN_ID).isin(keep))
+        .select(*schemas.LEDGER_COLUMNS)
+    )
+
+
 def open_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Read the ledger, creating an empty one at ``path`` when it is absent."""
     if not storage.exists(path):

@@ -47,6 +47,12 @@ class ArchiveTables:
 
         return read_ledger(self.spark, self.path("fixity_records"))
 
+    def latest_ledger(self) -> DataFrame:
+        """Ledger rows enough for current-state reports (see ``read_latest_runs``)."""
+        from bagwatch.sources.ledger import read_latest_runs
+
+        return read_latest_runs(self.spark, self.path("fixity_records"))
+
     def raw_objects(self) -> DataFrame:
         return read_raw_objects(self.spark, self.path("raw_objects"))
 

@@ -1,5 +1,7 @@
 """Ledger appends, compaction, manifest files and sweeps, in fresh folders."""
 
+import contextlib
+import io
 import os
 
 import pytest
@@ -126,3 +128,18 @@ def test_runs_without_marker_stay_invisible(spark, workdir):
     build_ledger(spark, [("b", "x", "x/data/g", "B", 2)]).write.parquet(os.path.join(path, "run_id=r2"))
     assert ledger.read_ledger(spark, path).count() == 1
     assert ledger.committed_runs(path) == ["r1"]
+
+
+def test_current_state_reads_only_latest_partitions(spark, workdir):
+    path = os.path.join(workdir, "ledger")
+    ledger.append_run(build_ledger(spark, [("b", "x", "x/data/f", "A", 1), ("b", "y", "y/data/g", "G", 1)]), path, "s1")
+    ledger.append_run(build_ledger(spark, [("b", "x", "x/data/f", "B", 2)]), path, "s2")
+    ledger.append_run(build_ledger(spark, [("b", "x", "x/data/f", "C", 3)]), path, "s3")
+    pruned = ledger.read_latest_runs(spark, path)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        pruned.explain("formatted")
+    line = next(x for x in plan.getvalue().splitlines() if x.startswith("PartitionFilters"))
+    assert "run_id" in line and "s1" in line and "s3" in line and "s2" not in line
+    want = {tuple(r) for r in history.current_manifest(ledger.read_ledger(spark, path)).collect()}
+    assert {tuple(r) for r in history.current_manifest(pruned).collect()} == want
