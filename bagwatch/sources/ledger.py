@@ -118,6 +118,9 @@ def append_run(records: DataFrame, path: str, run_id: str) -> None:
     (
         records.select(*schemas.LEDGER_COLUMNS)
         .withColumn(RUN_ID, F.lit(run_id))
+        # Sorted files keep each bag's rows together, so row-group statistics
+        # let filters on bucket, bag or file name skip most of a run.
+        .sortWithinPartitions("bucket", "bag", "file_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(RUN_ID)

@@ -77,7 +77,7 @@ def test_digest_decoding(spark):
     assert got == [want for _, want in rows]
 
 
-def reference_crc32c(data: bytes) -> int:
+def bitwise_crc32c(data: bytes) -> int:
     crc = 0xFFFFFFFF
     for byte in data:
         crc ^= byte
@@ -91,7 +91,7 @@ def test_crc32c_vectorised_matches_bitwise():
 
     rng = random.Random(7)
     values = [b"", b"123456789"] + [bytes(rng.getrandbits(8) for _ in range(n)) for n in (1, 127, 128, 129, 300, 4097)]
-    assert [int(v) for v in crc32c_values(values)] == [reference_crc32c(v) for v in values]
+    assert [int(v) for v in crc32c_values(values)] == [bitwise_crc32c(v) for v in values]
     assert f"{int(crc32c_values([b'123456789'])[0]):08x}" == "e3069283"
 
 
