@@ -71,33 +71,32 @@ def bag_history(records: DataFrame) -> DataFrame:
     )
 
 
+def _bag_last_versions(records: DataFrame) -> DataFrame:
+    return run_versions(records).groupBy(*BAG).agg(F.max("version").alias("bag_last_version"))
+
+
 def file_history_stats(records: DataFrame) -> DataFrame:
-    """Life of each file: first and last seen, distinct versions and runs, still held."""
-    held = (
-        _file_rows(records)
-        .where(F.col("file_md5sum").isNotNull())
-        .select(*FILE, "fixity_date", "file_md5sum")
-        .distinct()
-    )
-    md5s = held.select(*FILE, "file_md5sum").distinct().groupBy(*FILE).agg(F.count("*").alias("n_md5"))
-    runs = (
-        held.select(*FILE, "fixity_date")
-        .distinct()
-        .groupBy(*FILE)
-        .agg(
-            F.count("*").alias("n_runs_present"),
-            F.min("fixity_date").alias("first_seen"),
-            F.max("fixity_date").alias("last_seen"),
-        )
-    )
-    current = current_manifest(records).select(*FILE).distinct().withColumn("is_current", F.lit(True))
-    return runs.join(md5s, FILE).join(current, FILE, "left").select(
+    """Life of each file: first and last seen, distinct versions and runs, still held.
+
+    Computed on the per-file histories: the aggregates run on the
+    partitioning by file, and a file is current exactly when it has an MD5
+    at its bag's latest run.
+    """
+    held = _file_cells(records, ["fixity_date", "file_md5sum"]).where(F.col("file_md5sum").isNotNull())
+    stats = held.groupBy(*FILE).agg(
+        F.min("fixity_date").alias("first_seen"),
+        F.max("fixity_date").alias("last_seen"),
+        F.countDistinct("file_md5sum").alias("n_md5"),
+        F.countDistinct("version").alias("n_runs_present"),
+        F.max("version").alias("last_version"),
+    )
+    return stats.join(_bag_last_versions(records), BAG).select(
         *FILE,
         "first_seen",
         "last_seen",
         F.col("n_md5").cast("long"),
         F.col("n_runs_present").cast("long"),
-        F.coalesce("is_current", F.lit(False)).alias("is_current"),
+        (F.col("last_version") == F.col("bag_last_version")).alias("is_current"),
     )
 
 
@@ -225,22 +224,27 @@ def rename_detection(operations: DataFrame) -> DataFrame:
 def resurrected_files(operations: DataFrame) -> DataFrame:
     """Files created again after a deletion, and whether the content came back.
 
-    The latest deletion strictly before each return is found with a range
-    window over one file's deletions and creations, which are few.
+    ``operations`` arrive partitioned by file (as ``file_operations``
+    produces them).  Each deletion run is summarised with the checksums it
+    removed, and a range window over the file's runs carries the latest
+    deletion strictly before each creation, so no join is needed.
     """
-    deleted = operations.where(F.col("operation") == schemas.FILE_DELETED)
-    created = operations.where(F.col("operation") == schemas.FILE_CREATED)
-    events = (
-        created.select(*FILE, "fixity_date", "new_md5sum", F.lit(None).cast("timestamp").alias("deleted_at"))
-        .unionByName(
-            deleted.select(
-                *FILE,
-                "fixity_date",
-                F.lit(None).cast("string").alias("new_md5sum"),
-                F.col("fixity_date").alias("deleted_at"),
-            )
+    deletions = (
+        operations.where(F.col("operation") == schemas.FILE_DELETED)
+        .groupBy(*FILE, "fixity_date")
+        .agg(F.collect_set("old_md5sum").alias("removed"))
+        .select(
+            *FILE,
+            "fixity_date",
+            F.lit(None).cast("string").alias("new_md5sum"),
+            F.struct(F.col("fixity_date").alias("at"), F.col("removed")).alias("deletion"),
         )
-        .distinct()
+    )
+    creations = operations.where(F.col("operation") == schemas.FILE_CREATED).select(
+        *FILE,
+        "fixity_date",
+        "new_md5sum",
+        F.lit(None).cast("struct<at:timestamp,removed:array<string>>").alias("deletion"),
     )
     earlier = (
         Window.partitionBy(*FILE)
@@ -248,22 +252,17 @@ def resurrected_files(operations: DataFrame) -> DataFrame:
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     returns = (
-        events.withColumn("last_deleted", F.max("deleted_at").over(earlier))
-        .where(F.col("new_md5sum").isNotNull() & F.col("last_deleted").isNotNull())
-        .select(*FILE, "fixity_date", F.col("last_deleted").alias("deleted_at"), "new_md5sum")
-    )
-    old_values = (
-        deleted.select(*FILE, F.col("fixity_date").alias("deleted_at"), F.col("old_md5sum").alias("new_md5sum"))
-        .distinct()
-        .withColumn("same_content", F.lit(True))
+        creations.unionByName(deletions)
+        .withColumn("previous", F.max("deletion").over(earlier))
+        .where(F.col("new_md5sum").isNotNull() & F.col("previous").isNotNull())
     )
-    return returns.join(old_values, [*FILE, "deleted_at", "new_md5sum"], "left").select(
+    return returns.select(
         *FILE,
         "fixity_date",
-        "deleted_at",
+        F.col("previous.at").alias("deleted_at"),
         "new_md5sum",
-        F.coalesce("same_content", F.lit(False)).alias("same_content"),
-    )
+        F.array_contains("previous.removed", F.col("new_md5sum")).alias("same_content"),
+    ).distinct()
 
 
 def latest_changes(operations: DataFrame, records: DataFrame) -> DataFrame:
@@ -330,24 +329,25 @@ def mass_deletion_runs(records: DataFrame, min_prev: int = 10, fraction: float =
 
 
 def deletion_register(records: DataFrame) -> DataFrame:
-    """Files once held but no longer: when last seen and when absence was first recorded."""
-    held = (
-        _file_rows(records)
-        .where(F.col("file_md5sum").isNotNull())
-        .select(*FILE, "fixity_date", "file_md5sum")
-        .distinct()
-    )
-    last = held.groupBy(*FILE).agg(F.max("fixity_date").alias("last_seen"))
-    gone = last.join(current_manifest(records).select(*FILE).distinct(), FILE, "left_anti")
-    runs = run_versions(records)
-    seen_version = runs.select(*BAG, F.col("fixity_date").alias("last_seen"), "version")
-    following = runs.select(*BAG, (F.col("version") - 1).alias("version"), F.col("fixity_date").alias("deleted_at"))
-    values = held.select(*FILE, F.col("fixity_date").alias("last_seen"), F.col("file_md5sum").alias("last_md5sum"))
-    return (
-        gone.join(seen_version, [*BAG, "last_seen"])
-        .join(following, [*BAG, "version"], "left")
-        .join(values, [*FILE, "last_seen"])
-        .select(*FILE, "last_seen", "deleted_at", "last_md5sum")
+    """Files once held but no longer: when last seen and when absence was first recorded.
+
+    A file's last sighting is its latest version with an MD5; it is gone
+    when that version is not its bag's latest run, and its absence was first
+    recorded at the next run.  Everything is found within the per-file
+    partitioning; the run table is joined at the end.
+    """
+    held = _file_cells(records, ["fixity_date", "file_md5sum"]).where(F.col("file_md5sum").isNotNull())
+    last = held.withColumn("last_version", F.max("version").over(Window.partitionBy(*FILE)))
+    at_last = last.where(F.col("version") == F.col("last_version"))
+    gone = at_last.join(_bag_last_versions(records), BAG).where(F.col("version") < F.col("bag_last_version"))
+    following = run_versions(records).select(
+        *BAG, (F.col("version") - 1).alias("version"), F.col("fixity_date").alias("deleted_at")
+    )
+    return gone.join(following, [*BAG, "version"], "left").select(
+        *FILE,
+        F.col("fixity_date").alias("last_seen"),
+        "deleted_at",
+        F.col("file_md5sum").alias("last_md5sum"),
     )
 
 
