@@ -38,6 +38,20 @@ def committed_runs(path: str) -> list[str]:
     return sorted(i.base_name for i in fs.get_file_info(pafs.FileSelector(folder)) if i.type == pafs.FileType.File)
 
 
+# Most committed runs named in a partition filter; beyond it, a semi-join.
+MAX_LISTED_RUNS = 10_000
+
+
+def _committed_rows(spark: SparkSession, path: str) -> DataFrame:
+    schema = T.StructType([*schemas.LEDGER.fields, T.StructField(RUN_ID, T.StringType())])
+    rows = spark.read.schema(schema).parquet(path)
+    committed = committed_runs(path)
+    if len(committed) <= MAX_LISTED_RUNS:
+        return rows.where(F.col(RUN_ID).isin(committed))
+    markers = spark.read.text(_markers(path)).select(F.col("value").alias(RUN_ID))
+    return rows.join(markers, RUN_ID, "left_semi")
+
+
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Every ledger row as stored, bound by name to the declared schema.
 
@@ -47,8 +61,7 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     if not storage.data_files(path):
         return spark.createDataFrame([], schemas.LEDGER)
     if storage.exists(_markers(path)):
-        schema = T.StructType([*schemas.LEDGER.fields, T.StructField(RUN_ID, T.StringType())])
-        rows = spark.read.schema(schema).parquet(path).where(F.col(RUN_ID).isin(committed_runs(path)))
+        rows = _committed_rows(spark, path)
     else:
         rows = spark.read.schema(schemas.LEDGER).parquet(path)
     return rows.select(*schemas.LEDGER_COLUMNS)
@@ -70,12 +83,9 @@ def read_latest_runs(spark: SparkSession, path: str) -> DataFrame:
     """
     if not storage.exists(_markers(path)):
         return read_ledger(spark, path)
-    committed = committed_runs(path)
     schema = T.StructType([*schemas.LEDGER.fields, T.StructField(RUN_ID, T.StringType())])
     index = (
-        spark.read.schema(schema)
-        .parquet(path)
-        .where(F.col(RUN_ID).isin(committed))
+        _committed_rows(spark, path)
         .select("bucket", "bag", "fixity_date", RUN_ID)
         .where(F.col("bucket").isNotNull() & F.col("bag").isNotNull() & F.col("fixity_date").isNotNull())
     )
@@ -113,7 +123,7 @@ def append_run(records: DataFrame, path: str, run_id: str) -> None:
     after a failure, or a replayed stream batch, never duplicates it.  A
     failed write raises and leaves the previous contents in place.
     """
-    if not run_id or "/" in run_id or "=" in run_id:
+    if not run_id or "/" in run_id or "=" in run_id or run_id.startswith(("_", ".")):
         raise ValueError(f"invalid run id {run_id!r}")
     (
         records.select(*schemas.LEDGER_COLUMNS)

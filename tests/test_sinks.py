@@ -143,3 +143,13 @@ def test_current_state_reads_only_latest_partitions(spark, workdir):
     assert "run_id" in line and "s1" in line and "s3" in line and "s2" not in line
     want = {tuple(r) for r in history.current_manifest(ledger.read_ledger(spark, path)).collect()}
     assert {tuple(r) for r in history.current_manifest(pruned).collect()} == want
+
+
+def test_many_runs_use_marker_join(spark, workdir, monkeypatch):
+    path = os.path.join(workdir, "ledger")
+    for i in range(3):
+        ledger.append_run(build_ledger(spark, [("b", "x", "x/data/f", f"M{i}", i + 1)]), path, f"r{i}")
+    build_ledger(spark, [("b", "x", "x/data/g", "B", 9)]).write.parquet(os.path.join(path, "run_id=unfinished"))
+    monkeypatch.setattr(ledger, "MAX_LISTED_RUNS", 1)
+    assert ledger.read_ledger(spark, path).count() == 3
+    assert {r.file_md5sum for r in history.current_manifest(ledger.read_latest_runs(spark, path)).collect()} == {"M2"}
