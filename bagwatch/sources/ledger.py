@@ -71,6 +71,28 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
 MAX_PRUNED_RUNS = 100_000
 
 
+def partitions_with_latest_runs(rows: DataFrame, partition: str, limit: int = MAX_PRUNED_RUNS) -> list[str] | None:
+    """Values of ``partition`` holding some bag's latest run, or None past ``limit``.
+
+    Found from a scan of four columns; the caller then reads only those
+    partitions.
+    """
+    index = rows.select("bucket", "bag", "fixity_date", partition).where(
+        F.col("bucket").isNotNull() & F.col("bag").isNotNull() & F.col("fixity_date").isNotNull()
+    )
+    latest = index.groupBy("bucket", "bag").agg(F.max("fixity_date").alias("fixity_date"))
+    holders = (
+        index.join(latest, ["bucket", "bag", "fixity_date"], "left_semi")
+        .select(partition)
+        .distinct()
+        .limit(limit + 1)
+        .collect()
+    )
+    if len(holders) > limit:
+        return None
+    return [r[partition] for r in holders]
+
+
 def read_latest_runs(spark: SparkSession, path: str) -> DataFrame:
     """Ledger rows of the partitions that hold some bag's latest run.
 
@@ -83,29 +105,11 @@ def read_latest_runs(spark: SparkSession, path: str) -> DataFrame:
     """
     if not storage.exists(_markers(path)):
         return read_ledger(spark, path)
-    schema = T.StructType([*schemas.LEDGER.fields, T.StructField(RUN_ID, T.StringType())])
-    index = (
-        _committed_rows(spark, path)
-        .select("bucket", "bag", "fixity_date", RUN_ID)
-        .where(F.col("bucket").isNotNull() & F.col("bag").isNotNull() & F.col("fixity_date").isNotNull())
-    )
-    latest = index.groupBy("bucket", "bag").agg(F.max("fixity_date").alias("fixity_date"))
-    holders = (
-        index.join(latest, ["bucket", "bag", "fixity_date"], "left_semi")
-        .select(RUN_ID)
-        .distinct()
-        .limit(MAX_PRUNED_RUNS + 1)
-        .collect()
-    )
-    if len(holders) > MAX_PRUNED_RUNS:
+    committed = _committed_rows(spark, path)
+    keep = partitions_with_latest_runs(committed, RUN_ID)
+    if keep is None:
         return read_ledger(spark, path)
-    keep = [r[RUN_ID] for r in holders]
-    return (
-        spark.read.schema(schema)
-        .parquet(path)
-        .where(F.col(RUN_ID).isin(keep))
-        .select(*schemas.LEDGER_COLUMNS)
-    )
+    return committed.where(F.col(RUN_ID).isin(keep)).select(*schemas.LEDGER_COLUMNS)
 
 
 def open_ledger(spark: SparkSession, path: str) -> DataFrame:

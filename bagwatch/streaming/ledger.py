@@ -40,8 +40,20 @@ def start_current_manifest(ledger_rows: DataFrame, log: str, checkpoint: str, **
 
 
 def read_current_manifest(spark: SparkSession, log: str) -> DataFrame:
-    rows = sinks.read_batches(spark, log, schemas.LEDGER).drop(sinks.BATCH)
-    return history.current_manifest(rows)
+    """The maintained manifest: the current manifest over the log.
+
+    Only log batches holding some bag's latest run are read, so a long-lived
+    log costs a four-column scan plus the batches that still matter.
+    """
+    from pyspark.sql import functions as F
+
+    from bagwatch.sources.ledger import partitions_with_latest_runs
+
+    rows = sinks.read_batches(spark, log, schemas.LEDGER)
+    keep = partitions_with_latest_runs(rows, sinks.BATCH)
+    if keep is not None:
+        rows = rows.where(F.col(sinks.BATCH).isin(keep))
+    return history.current_manifest(rows.drop(sinks.BATCH))
 
 
 def publish_current_manifest(spark: SparkSession, log: str, table: str) -> DataFrame:

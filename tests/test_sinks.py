@@ -3,6 +3,7 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -140,7 +141,8 @@ def test_current_state_reads_only_latest_partitions(spark, workdir):
     with contextlib.redirect_stdout(plan):
         pruned.explain("formatted")
     line = next(x for x in plan.getvalue().splitlines() if x.startswith("PartitionFilters"))
-    assert "run_id" in line and "s1" in line and "s3" in line and "s2" not in line
+    filters = [set(v.split(",")) for v in re.findall(r"run_id#\d+ IN \(([^)]*)\)", line)]
+    assert {"s1", "s3"} in filters
     want = {tuple(r) for r in history.current_manifest(ledger.read_ledger(spark, path)).collect()}
     assert {tuple(r) for r in history.current_manifest(pruned).collect()} == want
 
