@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bagwatch import schemas
 from bagwatch.functions.checksums import md5_hex
 from bagwatch.operators.inventory import bag_payload
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bagwatch import schemas
+from bagwatch.sources.ledger import read_latest_runs, read_ledger
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -43,14 +44,10 @@ class ArchiveTables:
         return f"{self.root}/{name}.parquet"
 
     def ledger(self) -> DataFrame:
-        from bagwatch.sources.ledger import read_ledger
-
         return read_ledger(self.spark, self.path("fixity_records"))
 
     def latest_ledger(self) -> DataFrame:
         """Ledger rows enough for current-state reports (see ``read_latest_runs``)."""
-        from bagwatch.sources.ledger import read_latest_runs
-
         return read_latest_runs(self.spark, self.path("fixity_records"))
 
     def raw_objects(self) -> DataFrame:

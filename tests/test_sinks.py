@@ -13,7 +13,7 @@ from bagwatch.operators import history, inventory, manifests
 from bagwatch.plans import jobs
 from bagwatch.sources import ledger
 from bagwatch.sources.tables import ArchiveTables
-from tests.builders import T0, ledger as build_ledger, listing, t
+from tests.builders import ledger as build_ledger, listing, t
 
 
 def test_open_creates_empty_ledger(spark, workdir):

@@ -10,7 +10,7 @@ from bagwatch.streaming import events as stream_events
 from bagwatch.streaming import ledger as stream_ledger
 from bagwatch.streaming.events import merge_sessions
 from bagwatch.streaming.sources import ledger_stream, notification_stream
-from tests.builders import T0, ledger, t
+from tests.builders import T0, ledger
 
 import numpy as np
 
