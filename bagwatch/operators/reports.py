@@ -28,6 +28,7 @@ from bagwatch.operators.history import (
     classify,
     current_manifest,
     file_operations,
+    latest_runs,
     run_versions,
 )
 
@@ -267,8 +268,6 @@ def resurrected_files(operations: DataFrame) -> DataFrame:
 
 def latest_changes(operations: DataFrame, records: DataFrame) -> DataFrame:
     """Changes (not unchanged rows) at each bag's latest run."""
-    from bagwatch.operators.history import latest_runs
-
     return (
         operations.where(F.col("operation") != schemas.UNCHANGED)
         .join(latest_runs(records), RUN, "left_semi")
