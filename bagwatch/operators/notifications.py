@@ -110,6 +110,17 @@ def route_notifications(events: DataFrame, known_bags: DataFrame) -> DataFrame:
     return direct_routes(events, known_bags).unionByName(sweeps.select(*ROUTE_COLUMNS)).distinct()
 
 
+def unrouted_notifications(events: DataFrame, known_bags: DataFrame) -> DataFrame:
+    """Events that ask for no bag at all, so no run would ever cover them.
+
+    These are sweeps (topic messages, or object events matching no bag) of
+    a bucket in which no bag is known.  Each distinct event once, with its
+    six columns.
+    """
+    routed = route_notifications(events, known_bags).select("event_id").distinct()
+    return events.select(*schemas.NOTIFICATION_COLUMNS).distinct().join(routed, "event_id", "left_anti")
+
+
 def _event_times(events: DataFrame) -> DataFrame:
     return events.select("event_id", "event_time").distinct()
 

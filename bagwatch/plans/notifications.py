@@ -47,3 +47,8 @@ def event_coverage_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     events, known = _routable(tables)
     routes = notes.direct_routes(events, known)
     return coverage_lag(routes, events, history.run_versions(tables.ledger()))
+
+
+def unrouted_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notifications that would trigger no snapshot at all."""
+    return notes.unrouted_notifications(*_routable(ArchiveTables(spark, tables_dir)))

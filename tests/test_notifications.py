@@ -2,6 +2,8 @@
 
 import base64
 
+from pyspark.sql import functions as F
+
 from bagwatch import schemas
 from bagwatch.operators import notifications as notes
 from tests.builders import T0
@@ -71,3 +73,11 @@ def test_bodies(spark):
     assert reasons["not base64!"] == "bad_base64"
     assert reasons[""] == "bad_json"
     assert "e30=" not in reasons
+
+
+def test_unrouted(spark):
+    rows = [(P + "x/data/f", None), ("projects/p/topics/fixity-b9-topic", "e30=")]
+    df = events(spark, rows).withColumn("bucket", F.when(F.col("event_id") == 1, "b9").otherwise(F.col("bucket")))
+    bags = spark.createDataFrame([("b1", "x")], "bucket string, bag string")
+    kept = notes.drop_manifest_events(notes.decode_notifications(df))
+    assert [r.event_id for r in notes.unrouted_notifications(kept, bags).collect()] == [1]
