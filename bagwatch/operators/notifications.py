@@ -50,26 +50,22 @@ def drop_manifest_events(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("is_manual") | ~F.col("resource_name").contains(schemas.MANIFEST_NAME))
 
 
-def _targets(events: DataFrame) -> DataFrame:
-    return events.select(
+def route_decisions(events: DataFrame, known_bags: DataFrame) -> DataFrame:
+    """One row per event: ``event_id, bucket, bag, route``; ``bag`` is null for a sweep.
+
+    The nearest known bag is looked up once, by exploding each name into
+    its ancestor paths and equi-joining them with the known bags; every
+    routing report derives from this table.
+    """
+    targets = events.select(
         "event_id",
         F.col("bucket").alias("row_bucket"),
         ev.object_bucket(F.col("resource_name")).alias("object_bucket"),
         ev.object_name(F.col("resource_name")).alias("object_name"),
     ).distinct()
-
-
-def direct_routes(events: DataFrame, known_bags: DataFrame) -> DataFrame:
-    """``payload`` and ``bag`` routes: one bag per event."""
-    targets = _targets(events).where(F.col("object_bucket").isNotNull() & F.col("object_name").isNotNull())
-    with_payload = targets.withColumn("payload_bag", bag_of(F.col("object_name")))
-    payload = with_payload.where(F.col("payload_bag").isNotNull()).select(
-        "event_id",
-        F.col("object_bucket").alias("bucket"),
-        F.col("payload_bag").alias("bag"),
-        F.lit("payload").alias("route"),
-    )
-    candidates = with_payload.where(F.col("payload_bag").isNull()).select(
+    is_object = F.col("object_bucket").isNotNull() & F.col("object_name").isNotNull()
+    targets = targets.withColumn("payload_bag", F.when(is_object, bag_of(F.col("object_name"))))
+    candidates = targets.where(is_object & F.col("payload_bag").isNull()).select(
         "event_id",
         F.col("object_bucket").alias("bucket"),
         F.explode(self_and_ancestors(F.col("object_name"))).alias("bag"),
@@ -77,37 +73,47 @@ def direct_routes(events: DataFrame, known_bags: DataFrame) -> DataFrame:
     nearest = (
         candidates.join(known_bags.select(*BAG).distinct(), BAG)
         .groupBy("event_id", "bucket")
-        .agg(F.max_by("bag", F.length("bag")).alias("bag"))
-        .withColumn("route", F.lit("bag"))
+        .agg(F.max_by("bag", F.length("bag")).alias("nearest_bag"))
+        .withColumnRenamed("bucket", "object_bucket")
     )
-    return payload.unionByName(nearest).distinct()
+    decided = targets.join(nearest, ["event_id", "object_bucket"], "left")
+    route = (
+        F.when(F.col("payload_bag").isNotNull(), F.lit("payload"))
+        .when(F.col("nearest_bag").isNotNull(), F.lit("bag"))
+        .otherwise(F.lit("sweep"))
+    )
+    return decided.select(
+        "event_id",
+        F.when(is_object, F.col("object_bucket")).otherwise(F.col("row_bucket")).alias("bucket"),
+        F.coalesce("payload_bag", "nearest_bag").alias("bag"),
+        route.alias("route"),
+    )
+
+
+def direct_routes(decisions: DataFrame) -> DataFrame:
+    """``payload`` and ``bag`` routes: one bag per event."""
+    return decisions.where(F.col("route") != "sweep").select(*ROUTE_COLUMNS).distinct()
 
 
-def sweep_requests(events: DataFrame, known_bags: DataFrame) -> DataFrame:
+def sweep_requests(decisions: DataFrame) -> DataFrame:
     """``(event_id, bucket)`` of events that ask for every bag of a bucket."""
-    targets = _targets(events)
-    is_object = F.col("object_bucket").isNotNull() & F.col("object_name").isNotNull()
-    routed = direct_routes(events, known_bags).select("event_id").distinct()
-    unmatched = (
-        targets.where(is_object)
-        .join(routed, "event_id", "left_anti")
-        .select("event_id", F.col("object_bucket").alias("bucket"))
-    )
-    topics = targets.where(~is_object).select("event_id", F.col("row_bucket").alias("bucket"))
-    return unmatched.unionByName(topics).distinct()
+    return decisions.where(F.col("route") == "sweep").select("event_id", "bucket").distinct()
 
 
 def route_notifications(events: DataFrame, known_bags: DataFrame) -> DataFrame:
     """Distinct ``(event_id, bucket, bag, route)`` for each event.
 
-    A sweep of a bucket with no known bags yields no row.
+    A sweep of a bucket with no known bags yields no row.  Direct routes and
+    sweeps never share a row (their routes differ), and each part is
+    distinct on its own, so the union needs no further shuffle.
     """
+    decisions = route_decisions(events, known_bags)
     sweeps = (
-        sweep_requests(events, known_bags)
+        sweep_requests(decisions)
         .join(known_bags.select(*BAG).distinct(), "bucket")
         .withColumn("route", F.lit("sweep"))
     )
-    return direct_routes(events, known_bags).unionByName(sweeps.select(*ROUTE_COLUMNS)).distinct()
+    return direct_routes(decisions).unionByName(sweeps.select(*ROUTE_COLUMNS))
 
 
 def unrouted_notifications(events: DataFrame, known_bags: DataFrame) -> DataFrame:
@@ -133,8 +139,9 @@ def bags_to_check(events: DataFrame, known_bags: DataFrame) -> DataFrame:
     takes exactly one route, so the two counts add up.
     """
     times = _event_times(events)
+    decisions = route_decisions(events, known_bags)
     direct = (
-        direct_routes(events, known_bags)
+        direct_routes(decisions)
         .join(times, "event_id")
         .groupBy(*BAG)
         .agg(
@@ -144,7 +151,7 @@ def bags_to_check(events: DataFrame, known_bags: DataFrame) -> DataFrame:
         )
     )
     swept = (
-        sweep_requests(events, known_bags)
+        sweep_requests(decisions)
         .join(times, "event_id")
         .groupBy("bucket")
         .agg(
@@ -166,15 +173,16 @@ def bags_to_check(events: DataFrame, known_bags: DataFrame) -> DataFrame:
 def route_counts_daily(events: DataFrame, known_bags: DataFrame) -> DataFrame:
     """Per bucket, UTC day and route: distinct events and distinct bags."""
     times = _event_times(events).withColumn("day", utc_date(F.col("event_time")))
+    decisions = route_decisions(events, known_bags)
     direct = (
-        direct_routes(events, known_bags)
+        direct_routes(decisions)
         .join(times, "event_id")
         .groupBy("bucket", "day", "route")
         .agg(F.countDistinct("event_id").alias("n_events"), F.countDistinct("bag").alias("n_bags"))
     )
     bag_counts = known_bags.select(*BAG).distinct().groupBy("bucket").agg(F.count("*").alias("n_bags"))
     swept = (
-        sweep_requests(events, known_bags)
+        sweep_requests(decisions)
         .join(times, "event_id")
         .groupBy("bucket", "day")
         .agg(F.countDistinct("event_id").alias("n_events"))

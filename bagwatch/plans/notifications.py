@@ -45,7 +45,7 @@ def event_coverage_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long each change waited for a fixity run of its bag."""
     tables = ArchiveTables(spark, tables_dir)
     events, known = _routable(tables)
-    routes = notes.direct_routes(events, known)
+    routes = notes.direct_routes(notes.route_decisions(events, known))
     return coverage_lag(routes, events, history.run_versions(tables.ledger()))
 
 
