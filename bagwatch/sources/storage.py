@@ -71,16 +71,31 @@ def shared_scratch_root(spark: SparkSession) -> str:
     a local session without one gets a private temporary folder, since
     there the driver and the executors share one machine.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is not None:
+        root = sc.getCheckpointDir() or root
+        if root is None:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="bagwatch-"))
+            root = sc.getCheckpointDir()
     if root is None:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="bagwatch-"))
-        root = sc.getCheckpointDir()
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return normalize_uri(root).rstrip("/")
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Tasks to spread file-system work over."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's intermediate tables, under the shared root."""
     path = f"{shared_scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
