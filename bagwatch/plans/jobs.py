@@ -156,7 +156,12 @@ def change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compact_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """Replace the ledger with its distinct rows and return the compacted ledger."""
-    compacted = reports.ledger_dedup(ledger.read_ledger(spark, ledger_path))
-    ledger.replace_ledger(spark, compacted, ledger_path)
+    """Replace the ledger with its distinct rows and return the compacted ledger.
+
+    Each distinct row (nulls compare equal) is kept once, filed under the
+    first run that held it, and the replacement is published atomically.
+    """
+    rows = ledger.read_with_runs(spark, ledger_path)
+    compacted = rows.groupBy(*schemas.LEDGER_COLUMNS).agg(F.min("run").alias("run"))
+    ledger.replace_ledger(spark, compacted, ledger_path, run_column="run")
     return ledger.read_ledger(spark, ledger_path)

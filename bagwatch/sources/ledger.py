@@ -1,16 +1,27 @@
 """The fixity ledger: an append-only table with one row per file per run.
 
-Layout: a Parquet dataset partitioned by ``run_id``.  Each run is written as
-one unit with dynamic partition overwrite, so a retried run replaces its own
-partition instead of duplicating it.  After the write commits, a marker
-``_runs/<run_id>`` is written, and readers keep only runs with a marker: on
-stores where the committer's renames are copies, a run being published is
-invisible until it is complete.  A plain Parquet file or folder (for
-example an export of an older ledger) is read as it is.
+Layout: a Parquet dataset partitioned by ``run_id``.  Every write of a run
+goes to a fresh partition, ``run_id=<run>@<token>``, and is then published
+by writing the next version of a small catalogue, ``_runs/v<n>.json``, that
+maps each run to its current partition.  Readers take the newest version
+and read only the partitions it names, so:
+
+* a run is invisible until its write has completed, on any store, since the
+  catalogue is a single file written once;
+* retrying a run writes a new partition and republishes the run, so it
+  replaces its earlier attempt instead of duplicating it, and readers see
+  either the old rows or the new ones;
+* compaction writes the compacted rows to fresh partitions and publishes
+  them in one version, so the whole ledger is replaced at once.
+
+Superseded partitions stay on disk, unread.  A ledger has one writer at a
+time.  A plain Parquet file or folder without a catalogue (for example an
+export of an older ledger) is read as it is.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyarrow import fs as pafs
@@ -23,52 +34,86 @@ from bagwatch.operators.history import current_manifest, file_operations
 from bagwatch.sources import storage
 
 RUN_ID = "run_id"
-MARKERS = "_runs"
+CATALOGUE = "_runs"
+SEPARATOR = "@"
 
+# Most partitions named in a partition filter; beyond it, a semi-join.
+MAX_LISTED_RUNS = 10_000
+# Most partitions a current-state read lists by name before it stops pruning.
+MAX_PRUNED_RUNS = 100_000
 
-def _markers(path: str) -> str:
-    return f"{path.rstrip('/')}/{MARKERS}"
+_WITH_RUN = T.StructType([*schemas.LEDGER.fields, T.StructField(RUN_ID, T.StringType())])
 
 
-def committed_runs(path: str) -> list[str]:
-    """Run ids whose write has completed, from the marker folder."""
-    fs, folder = storage.filesystem(_markers(path))
+def _catalogue(path: str) -> str:
+    return f"{path.rstrip('/')}/{CATALOGUE}"
+
+
+def _versions(path: str) -> list[str]:
+    fs, folder = storage.filesystem(_catalogue(path))
     if fs.get_file_info(folder).type == pafs.FileType.NotFound:
         return []
-    return sorted(i.base_name for i in fs.get_file_info(pafs.FileSelector(folder)) if i.type == pafs.FileType.File)
+    names = [
+        i.base_name
+        for i in fs.get_file_info(pafs.FileSelector(folder))
+        if i.type == pafs.FileType.File and i.base_name.startswith("v") and i.base_name.endswith(".json")
+    ]
+    return sorted(names)
 
 
-# Most committed runs named in a partition filter; beyond it, a semi-join.
-MAX_LISTED_RUNS = 10_000
+def published(path: str) -> dict[str, str]:
+    """The newest catalogue: each committed run and the partition holding it."""
+    versions = _versions(path)
+    if not versions:
+        return {}
+    fs, folder = storage.filesystem(_catalogue(path))
+    with fs.open_input_stream(f"{folder}/{versions[-1]}") as f:
+        return json.loads(f.read().decode("utf-8"))
+
+
+def committed_runs(path: str) -> list[str]:
+    """Run ids whose write has completed."""
+    return sorted(published(path))
+
+
+def _publish(path: str, runs: dict[str, str]) -> None:
+    """Write the next catalogue version: under a temporary name, then renamed."""
+    versions = _versions(path)
+    number = int(versions[-1][1:-5]) + 1 if versions else 1
+    storage.make_dirs(_catalogue(path))
+    temporary = f"{_catalogue(path)}/.v{number:012d}.{uuid.uuid4().hex}.tmp"
+    storage.write_text(temporary, json.dumps(runs, sort_keys=True))
+    storage.rename(temporary, f"{_catalogue(path)}/v{number:012d}.json")
 
 
 def _committed_rows(spark: SparkSession, path: str) -> DataFrame:
-    schema = T.StructType([*schemas.LEDGER.fields, T.StructField(RUN_ID, T.StringType())])
-    rows = spark.read.schema(schema).parquet(path)
-    committed = committed_runs(path)
-    if len(committed) <= MAX_LISTED_RUNS:
-        return rows.where(F.col(RUN_ID).isin(committed))
-    markers = spark.read.text(_markers(path)).select(F.col("value").alias(RUN_ID))
-    return rows.join(markers, RUN_ID, "left_semi")
+    """Rows of the published partitions, with the ``run_id`` partition column."""
+    rows = spark.read.schema(_WITH_RUN).parquet(path)
+    partitions = sorted(published(path).values())
+    if len(partitions) <= MAX_LISTED_RUNS:
+        return rows.where(F.col(RUN_ID).isin(partitions))
+    versions = _versions(path)
+    listed = (
+        spark.read.text(f"{_catalogue(path)}/{versions[-1]}", wholetext=True)
+        .select(F.explode(F.map_values(F.from_json("value", "map<string,string>"))).alias(RUN_ID))
+    )
+    return rows.join(listed, RUN_ID, "left_semi")
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Every ledger row as stored, bound by name to the declared schema.
 
-    For a run-partitioned ledger only committed runs are read; the filter
-    is on the partition column, so unfinished runs are pruned, not scanned.
+    For a run-partitioned ledger only published partitions are read; the
+    filter is on the partition column, so anything else is pruned, not
+    scanned.
     """
+    if storage.exists(_catalogue(path)):
+        if not published(path):
+            return spark.createDataFrame([], schemas.LEDGER)
+        return _committed_rows(spark, path).select(*schemas.LEDGER_COLUMNS)
     if not storage.data_files(path):
         return spark.createDataFrame([], schemas.LEDGER)
-    if storage.exists(_markers(path)):
-        rows = _committed_rows(spark, path)
-    else:
-        rows = spark.read.schema(schemas.LEDGER).parquet(path)
-    return rows.select(*schemas.LEDGER_COLUMNS)
-
-
-# Most partitions a current-state read lists by name before it stops pruning.
-MAX_PRUNED_RUNS = 100_000
+    return spark.read.schema(schemas.LEDGER).parquet(path).select(*schemas.LEDGER_COLUMNS)
 
 
 def partitions_with_latest_runs(rows: DataFrame, partition: str, limit: int = MAX_PRUNED_RUNS) -> list[str] | None:
@@ -103,7 +148,7 @@ def read_latest_runs(spark: SparkSession, path: str) -> DataFrame:
     partitions are never opened.  ``current_manifest`` of the result equals
     that of the whole ledger.  Other layouts are read whole.
     """
-    if not storage.exists(_markers(path)):
+    if not storage.exists(_catalogue(path)) or not published(path):
         return read_ledger(spark, path)
     committed = _committed_rows(spark, path)
     keep = partitions_with_latest_runs(committed, RUN_ID)
@@ -117,64 +162,91 @@ def open_ledger(spark: SparkSession, path: str) -> DataFrame:
     if not storage.exists(path):
         storage.make_dirs(path)
         storage.write_text(f"{path.rstrip('/')}/_schema.json", schemas.LEDGER.json())
+        _publish(path, {})
     return read_ledger(spark, path)
 
 
-def append_run(records: DataFrame, path: str, run_id: str) -> None:
-    """Add one run to the ledger as a single unit keyed by ``run_id``.
-
-    Writing the same ``run_id`` again replaces that run's rows, so a retry
-    after a failure, or a replayed stream batch, never duplicates it.  A
-    failed write raises and leaves the previous contents in place.
-    """
-    if not run_id or "/" in run_id or "=" in run_id or run_id.startswith(("_", ".")):
+def _check_run_id(run_id: str) -> None:
+    if not run_id or any(c in run_id for c in "/=" + SEPARATOR) or run_id.startswith(("_", ".")):
         raise ValueError(f"invalid run id {run_id!r}")
+
+
+def _write_partitions(rows: DataFrame, path: str) -> None:
     (
-        records.select(*schemas.LEDGER_COLUMNS)
-        .withColumn(RUN_ID, F.lit(run_id))
+        rows.select(*schemas.LEDGER_COLUMNS, RUN_ID)
         # Sorted files keep each bag's rows together, so row-group statistics
         # let filters on bucket, bag or file name skip most of a run.
         .sortWithinPartitions("bucket", "bag", "file_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("append")
         .partitionBy(RUN_ID)
         .parquet(path)
     )
-    storage.make_dirs(_markers(path))
-    storage.write_text(f"{_markers(path)}/{run_id}", run_id)
+
+
+def append_run(records: DataFrame, path: str, run_id: str) -> None:
+    """Add one run to the ledger as a single unit keyed by ``run_id``.
+
+    The rows go to a fresh partition, which is published only after the
+    write has committed; writing the same ``run_id`` again replaces that
+    run's rows, so a retry after a failure, or a replayed stream batch,
+    never duplicates it.  A failed write raises and publishes nothing.
+    """
+    _check_run_id(run_id)
+    partition = f"{run_id}{SEPARATOR}{uuid.uuid4().hex}"
+    _write_partitions(records.withColumn(RUN_ID, F.lit(partition)), path)
+    runs = published(path)
+    runs[run_id] = partition
+    _publish(path, runs)
 
 
 def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
-    """The rows of one run of a ``run_id``-partitioned ledger (none for an empty run)."""
-    folder = f"{path.rstrip('/')}/{RUN_ID}={run_id}"
-    if run_id not in committed_runs(path) or not storage.data_files(folder):
+    """The rows of one published run (none for an empty or unknown run)."""
+    partition = published(path).get(run_id)
+    folder = f"{path.rstrip('/')}/{RUN_ID}={partition}"
+    if partition is None or not storage.data_files(folder):
         return spark.createDataFrame([], schemas.LEDGER)
     return (
-        spark.read.schema(schemas.LEDGER)
-        .option("basePath", path)
-        .parquet(folder)
+        spark.read.schema(_WITH_RUN)
+        .parquet(path)
+        .where(F.col(RUN_ID) == partition)
         .select(*schemas.LEDGER_COLUMNS)
     )
 
 
-def replace_ledger(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Replace the whole ledger with ``rows``.
+def read_with_runs(spark: SparkSession, path: str) -> DataFrame:
+    """Ledger rows plus ``run``, the run that holds each (``imported`` for plain ledgers)."""
+    if storage.exists(_catalogue(path)):
+        if not published(path):
+            return spark.createDataFrame([], _WITH_RUN).withColumnRenamed(RUN_ID, "run")
+        rows = _committed_rows(spark, path)
+        return rows.select(*schemas.LEDGER_COLUMNS, F.split(RUN_ID, SEPARATOR).getItem(0).alias("run"))
+    return read_ledger(spark, path).withColumn("run", F.lit("imported"))
+
+
+def replace_ledger(spark: SparkSession, rows: DataFrame, path: str, run_column: str | None = None) -> None:
+    """Replace the whole ledger with ``rows``, published in one catalogue version.
 
-    The new contents are written completely beside the ledger first; the
-    finished folder then takes the ledger's place by rename, and the old
-    folder is kept beside it under a ``.replaced-`` name for recovery.
+    Each row is filed under the run named in ``run_column`` (``compacted``
+    when none is given), so later retries of those runs still replace their
+    own rows.  The rows are written to fresh partitions first; the ledger
+    changes only when the new catalogue version appears.
     """
-    target = path.rstrip("/")
     token = uuid.uuid4().hex
-    staged = f"{target}.staged-{token}"
-    rows.select(*schemas.LEDGER_COLUMNS).withColumn(RUN_ID, F.lit("compacted")).write.partitionBy(
-        RUN_ID
-    ).parquet(staged)
-    storage.make_dirs(_markers(staged))
-    storage.write_text(f"{_markers(staged)}/compacted", "compacted")
-    if storage.exists(target):
-        storage.rename(target, f"{target}.replaced-{token}")
-    storage.rename(staged, target)
+    owner = F.col(run_column) if run_column else F.lit("compacted")
+    staged = rows.withColumn("_owner", owner).withColumn(RUN_ID, F.concat("_owner", F.lit(SEPARATOR + token)))
+    staged = _materialize(staged)
+    owners = [r["_owner"] for r in staged.select("_owner").distinct().collect()]
+    for owner_id in owners:
+        _check_run_id(owner_id)
+    _write_partitions(staged, path)
+    _publish(path, {owner_id: f"{owner_id}{SEPARATOR}{token}" for owner_id in owners})
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared scratch folder and read back."""
+    folder = storage.scratch_dir(df.sparkSession, "ledger-rows")
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def register_views(spark: SparkSession, records: DataFrame) -> None:

@@ -125,8 +125,8 @@ def test_emptied_bag_keeps_last_files(spark, workdir):
 def test_runs_without_marker_stay_invisible(spark, workdir):
     path = os.path.join(workdir, "ledger")
     ledger.append_run(build_ledger(spark, [("b", "x", "x/data/f", "A", 1)]), path, "r1")
-    # A run whose files are in place but whose commit marker is not yet written.
-    build_ledger(spark, [("b", "x", "x/data/g", "B", 2)]).write.parquet(os.path.join(path, "run_id=r2"))
+    # A run whose files are in place but which is not yet published.
+    build_ledger(spark, [("b", "x", "x/data/g", "B", 2)]).write.parquet(os.path.join(path, "run_id=r2@pending"))
     assert ledger.read_ledger(spark, path).count() == 1
     assert ledger.committed_runs(path) == ["r1"]
 
@@ -141,7 +141,7 @@ def test_current_state_reads_only_latest_partitions(spark, workdir):
     with contextlib.redirect_stdout(plan):
         pruned.explain("formatted")
     line = next(x for x in plan.getvalue().splitlines() if x.startswith("PartitionFilters"))
-    filters = [set(v.split(",")) for v in re.findall(r"run_id#\d+ IN \(([^)]*)\)", line)]
+    filters = [{v.split("@")[0] for v in found.split(",")} for found in re.findall(r"run_id#\d+ IN \(([^)]*)\)", line)]
     assert {"s1", "s3"} in filters
     want = {tuple(r) for r in history.current_manifest(ledger.read_ledger(spark, path)).collect()}
     assert {tuple(r) for r in history.current_manifest(pruned).collect()} == want
@@ -151,7 +151,7 @@ def test_many_runs_use_marker_join(spark, workdir, monkeypatch):
     path = os.path.join(workdir, "ledger")
     for i in range(3):
         ledger.append_run(build_ledger(spark, [("b", "x", "x/data/f", f"M{i}", i + 1)]), path, f"r{i}")
-    build_ledger(spark, [("b", "x", "x/data/g", "B", 9)]).write.parquet(os.path.join(path, "run_id=unfinished"))
+    build_ledger(spark, [("b", "x", "x/data/g", "B", 9)]).write.parquet(os.path.join(path, "run_id=unfinished@x"))
     monkeypatch.setattr(ledger, "MAX_LISTED_RUNS", 1)
     assert ledger.read_ledger(spark, path).count() == 3
     assert {r.file_md5sum for r in history.current_manifest(ledger.read_latest_runs(spark, path)).collect()} == {"M2"}
