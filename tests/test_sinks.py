@@ -122,7 +122,7 @@ def test_emptied_bag_keeps_last_files(spark, workdir):
     assert history.current_manifest(ledger.read_ledger(spark, path)).count() == 2
 
 
-def test_runs_without_marker_stay_invisible(spark, workdir):
+def test_unpublished_runs_stay_invisible(spark, workdir):
     path = os.path.join(workdir, "ledger")
     ledger.append_run(build_ledger(spark, [("b", "x", "x/data/f", "A", 1)]), path, "r1")
     # A run whose files are in place but which is not yet published.
@@ -147,7 +147,7 @@ def test_current_state_reads_only_latest_partitions(spark, workdir):
     assert {tuple(r) for r in history.current_manifest(pruned).collect()} == want
 
 
-def test_many_runs_use_marker_join(spark, workdir, monkeypatch):
+def test_many_runs_use_catalogue_join(spark, workdir, monkeypatch):
     path = os.path.join(workdir, "ledger")
     for i in range(3):
         ledger.append_run(build_ledger(spark, [("b", "x", "x/data/f", f"M{i}", i + 1)]), path, f"r{i}")
