@@ -49,12 +49,15 @@ def _file_rows(records: DataFrame) -> DataFrame:
 def run_versions(records: DataFrame) -> DataFrame:
     """One row per run: ``bucket, bag, fixity_date, version`` (1-based, no gaps).
 
-    A row with a null file name still makes a run.  Runs are few compared
-    with ledger rows, so the window over each bag's runs is cheap.
+    A row with a null file name still makes a run.  Each bag's distinct run
+    times are gathered in one shuffle (the partial ``collect_set`` removes
+    repeats map-side) and numbered in order; a bag has one entry per run,
+    however many files it holds.
     """
-    runs = _in_runs(records).select(*RUN).distinct()
-    order = Window.partitionBy(*BAG).orderBy("fixity_date")
-    return runs.withColumn("version", F.row_number().over(order).cast("long"))
+    dates = _in_runs(records).groupBy(*BAG).agg(F.array_sort(F.collect_set("fixity_date")).alias("dates"))
+    return dates.select(*BAG, F.posexplode("dates").alias("position", "fixity_date")).select(
+        *BAG, "fixity_date", (F.col("position") + 1).cast("long").alias("version")
+    )
 
 
 def with_versions(records: DataFrame) -> DataFrame:
