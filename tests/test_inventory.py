@@ -133,3 +133,21 @@ def test_bag_structure(spark):
     got = {r.bag: (r.has_bagit, r.has_manifest, r.n_payload, r.n_tag, r.n_other)
            for r in inventory.bag_structure_check(objects).collect()}
     assert got == {"x": (True, True, 2, 3, 2), "x/sub": (False, False, 1, 0, 0)}
+
+
+def test_prefixes_below_a_prefix_on_the_listing(spark, data_root):
+    import pandas as pd
+
+    from bagwatch.sources.tables import ArchiveTables
+
+    tables = f"{data_root}/sf0.01"
+    listing_rows = pd.read_parquet(f"{tables}/raw_objects.parquet")[["bucket", "name"]].drop_duplicates()
+    for prefix in (None, "maps/"):
+        start = prefix or ""
+        want = set()
+        for bucket, name in listing_rows.itertuples(index=False):
+            if name.startswith(start) and "/" in name[len(start):]:
+                want.add((bucket, start + name[len(start):].split("/", 1)[0] + "/"))
+        raw = ArchiveTables(spark, tables).raw_objects()
+        got = {(r.bucket, r.prefix) for r in inventory.list_prefixes(raw, prefix).collect()}
+        assert got == want
