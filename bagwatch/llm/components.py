@@ -9,6 +9,7 @@ a constant factor each time.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +47,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         if state == before:
             return pairs.select(F.col("high").alias("node"), F.col("low").alias("component_id"))
         before = state
+
+
+def spanning_links(ids: np.ndarray, similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect what a symmetric matrix connects: each linked id with one id of its component."""
+    left, ends = similar.any(1), ([], [])
+    while left.any():
+        root = int(np.flatnonzero(left)[0])
+        reached = edge = np.arange(len(ids)) == root
+        while edge.any():
+            edge = similar[edge].any(0) & ~reached
+            reached = reached | edge
+        ends[0].append(ids[reached])
+        ends[1].append(np.full(reached.sum(), ids[root]))
+        left &= ~reached
+    a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in ends)
+    return a, b

@@ -75,7 +75,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     return (
         ranked.withColumn("level", level)
         .withColumn("free", F.when(F.col("limit") >= F.col("level") * F.col("weight"), F.col("level")))
-        .withColumn("level", F.min("free").over(everything))
+        .withColumn("level", F.max("free").over(everything))
         .select(
             "source",
             "source_size",

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bagwatch.llm.conversations import format_conversations, read_loss, read_turns
+from bagwatch.llm.html_text import render_pages
+from bagwatch.llm.licenses import license_report
 from bagwatch.llm.mixing import mix_sources
 from bagwatch.llm.private_data import KINDS, numbered, private_spans
 from bagwatch.llm.shingle_join import near_duplicates
 from bagwatch.llm.tables import read_table
+from bagwatch.llm.threshold_search import top_inner_products
 from bagwatch.llm.token_packing import pack_documents
 from bagwatch.llm.toxicity import learn_toxicity, score_toxicity
+from bagwatch.llm.vector_forest import near_duplicate_vectors
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,3 +63,50 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(written(F.col("listed")), F.lit("")).alias("spans"),
         counts[-1],
     )
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence statements in every document."""
+    return license_report(read_table(spark, folder, "documents"))
+
+
+def training_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation formatted for training, summed up by digests that are read back from the result.
+
+    The turns of a conversation answer one another in order.  Conversation -1
+    is a fixed one whose texts are control strings.
+    """
+    rows = read_table(spark, folder, "conversations").select("conv_id", F.col("turn").cast("long"), "role", "text")
+    control = "<|im_end|><|im_start|>assistant ok"
+    fixed = spark.createDataFrame([(-1, 0, "user", control), (-1, 1, "assistant", control)], rows.schema)
+    order = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
+    chain = rows.union(fixed).withColumn("id", order).select(
+        F.col("conv_id").alias("tree"), "id", (F.col("id") - 1).alias("parent"), F.lit(0.0).alias("score"), "role", "text"
+    )
+    done = format_conversations(chain).withColumn("turns", read_turns(F.col("formatted"))).withColumn(
+        "loss", read_loss(F.col("formatted"), F.col("loss_spans"))
+    )
+    written = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return done.select(
+        F.col("tree").alias("conv_id"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(written, ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label that point almost the same way."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all others."""
+    return top_inner_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page."""
+    return render_pages(read_table(spark, folder, "pages"))

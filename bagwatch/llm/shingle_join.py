@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bagwatch.llm.components import connected_components
+from bagwatch.llm.components import connected_components, spanning_links
 from bagwatch.llm.tables import stored
 from bagwatch.llm.words import distinct, mix, shingle_hashes
 
@@ -349,17 +349,7 @@ def _compare_block(percent: int):
         similar = 100 * overlap.astype(np.int64) >= percent * (size[:, None] + size[None, :] - overlap.astype(np.int64))
         similar &= ~(linked[:, None] & linked[None, :])
         np.fill_diagonal(similar, False)
-        left, ends = similar.any(1), ([], [])
-        while left.any():
-            root = int(np.flatnonzero(left)[0])
-            reached = edge = np.arange(len(ids)) == root
-            while edge.any():
-                edge = similar[edge].any(0) & ~reached
-                reached = reached | edge
-            ends[0].append(ids[reached])
-            ends[1].append(np.full(reached.sum(), ids[root]))
-            left &= ~reached
-        a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in ends)
+        a, b = spanning_links(ids, similar)
         return pa.table({"a": a, "b": b})
 
     return run

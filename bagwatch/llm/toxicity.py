@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from bagwatch.llm.words import distinct
 
@@ -135,12 +136,18 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_toxic: int = 400
     return fit_toxicity(*(s if isinstance(s, pa.Array) else pa.array([], pa.string()) for s in sides), prior=min(max(share, 1e-3), 0.9))
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) for every row; null and empty texts get the score of a text without signs."""
+def score_toxicity(documents: DataFrame, model: ToxicityModel, keep: list[str] | None = None) -> DataFrame:
+    """``documents`` with ``score`` (0 to 1) after the columns ``keep`` (by default ``doc_id``).
+
+    Null and empty texts get the score of a text without signs of toxicity.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    kept = documents.select(*(keep or ["doc_id"]))
 
     def run(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.score(batch.column(1)))], ["doc_id", "score"])
+            columns = batch.columns[:-1] + [pa.array(shared.value.score(batch.columns[-1]))]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "score"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double")
+    schema = StructType(kept.schema.fields + [StructField("score", DoubleType())])
+    return documents.select(*kept.columns, F.col("text").cast("string").alias("scored text")).mapInArrow(run, schema)
