@@ -68,9 +68,10 @@ TERM_VERSIONS = ["1 0", "2 0", "2 5", "3 0", "4 0"]
 STATEMENTS: list[Rule] = [
     ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?", 1.0),
     ("cc0", "creative commons zero", "creative commons zero", 1.0),
-    ("mit", "mit", "(?:the |under the )?mit(?: x11)? licen[cs]e", 1.0),
+    ("mit", "mit licen", "(?:the |under the )?mit licen[cs]e", 1.0),
+    ("mit", "mit x11", "mit x11 licen[cs]e", 1.0),
     ("mit", "permission is hereby granted", "permission is hereby granted free of charge to any person obtaining a copy", 1.0),
-    ("isc", "isc", "isc licen[cs]e", 1.0),
+    ("isc", "isc licen", "isc licen[cs]e", 1.0),
     ("isc", "permission to use", "permission to use copy modify and or distribute this software for any purpose", 1.0),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification", 1.0),
     ("bsd", "bsd", "(?:new |revised |simplified |modified )?bsd(?: [0234] clause)? licen[cs]e", 1.0),
@@ -79,7 +80,7 @@ STATEMENTS: list[Rule] = [
     ("unlicense", "unlicense", "(?:the )?unlicense", 1.0),
     ("unlicense", "public domain", "released into the public domain", 0.9),
     ("public-domain", "public domain", "public domain", 0.6),
-    ("beerware", "beer", "beer ?ware licen[cs]e", 1.0),
+    ("beerware", "ware licen", "beer ?ware licen[cs]e", 1.0),
     ("no-warranty", "without warrant", "without warrant(?:y|ies) of any kind", 0.4),
     ("proprietary", "proprietary", "proprietary and confidential", 0.7),
     ("proprietary", "without permission", "may not be (?:reproduced|copied|distributed) without permission", 0.7),

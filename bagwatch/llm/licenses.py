@@ -23,10 +23,10 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def license_texts(documents: DataFrame) -> DataFrame:
     """``row``, ``doc_id``, ``n_words`` and, where a keyword occurs, ``text`` as lower-case words between single blanks."""
-    keywords = sorted({rule[1] for rule in BASE + license_rules()})
-    # A keyword is dispensable if another is part of it.
-    needed = [k for k in keywords if not any(other != k and other in k for other in keywords)]
-    gate = "(?i)" + "|".join(k.replace(" ", f"{SEPARATOR}++") for k in needed)
+    # Most rules name a licence, so that one stem stands for their keywords.
+    keywords = sorted({"licen" if "licen" in rule[2] and not rule[2].startswith("(?:the )?un") else rule[1] for rule in BASE + license_rules()})
+    needed = [k for k in keywords if not any(other != k and k.startswith(other) for other in keywords)]
+    gate = "(?i)(?<![0-9a-z])(?:" + "|".join(k.replace(" ", f"{SEPARATOR}++") for k in needed) + ")"
     letters = F.regexp_replace("text", f"{SEPARATOR}*+{LETTER}++", "x")
     count = F.length(letters) - F.when(letters.endswith("x") | (letters == ""), 0).otherwise(F.length(F.regexp_extract(letters, f"{SEPARATOR}++$", 0)))
     words = F.concat(F.lit(" "), F.regexp_replace(F.translate("text", UPPER, LOWER), f"{SEPARATOR}++", " "), F.lit(" "))

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from bagwatch.llm.components import connected_components, spanning_links
 from bagwatch.llm.tables import stored
-from bagwatch.llm.words import distinct, mix, shingle_hashes
+from bagwatch.llm.words import distinct, mix, shingle_hashes, slices
 
 BATCH_SHINGLES = 2_000_000
 BLOCK_DOCUMENTS = 1024
@@ -176,7 +176,7 @@ def _cut(words: int, cuts: int):
                 continue
             n = np.concatenate([np.diff(np.append(new, len(r))), np.zeros(len(none), int)]).astype(np.uint32)
             out.append(
-                (f, np.concatenate([ids[r[new]], none]).tobytes(), n.tobytes(), (part & LOW).astype(np.uint32).tobytes(),
+                (f, _steps(np.concatenate([ids[r[new]], none])), n.tobytes(), (part & LOW).astype(np.uint32).tobytes(),
                  (part >> np.uint64(32)).astype(np.uint8).tobytes())
             )
         names = ["fragment", "docs", "counts", "low", "high"]
@@ -185,9 +185,7 @@ def _cut(words: int, cuts: int):
 
     def run(batches):
         docs, counts, hashes, held = [], [], [], 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (part for batch in batches for part in slices(batch)):
             h, rows = shingle_hashes(batch.column(1), words)
             h = h[np.argsort(rows, kind="stable")]
             docs.append(batch.column(0).to_numpy(zero_copy_only=False))
@@ -203,6 +201,15 @@ def _cut(words: int, cuts: int):
     return run
 
 
+def _steps(ids: np.ndarray) -> bytes:
+    """Ids as differences, which are small and compress well."""
+    return np.diff(ids, prepend=0).tobytes()
+
+
+def _ids(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.cumsum(np.frombuffer(steps, np.int64)) for steps in column.to_pylist()])
+
+
 def _hashes(table: pa.Table) -> np.ndarray:
     return _joined(table["low"], np.uint32) | (_joined(table["high"], np.uint8).astype(np.uint64) << np.uint64(32))
 
@@ -211,7 +218,7 @@ def _count_fragment(cuts: int):
     """How many documents hold each shingle of a fragment; the shingles that several hold, by bucket of documents."""
 
     def run(table: pa.Table) -> pa.Table:
-        ids, at = np.unique(_joined(table["docs"], np.int64), return_inverse=True)
+        ids, at = np.unique(_ids(table["docs"]), return_inverse=True)
         owner = np.repeat(at, _joined(table["counts"], np.uint32))
         h = _hashes(table)
         if len(ids) < 1 << 24:
@@ -244,7 +251,7 @@ def _count_fragment(cuts: int):
             if i < j:
                 s = slice(ends[i], ends[j])
                 out.append(
-                    (b, fragment, ids[i:j].tobytes(), counts[i:j].astype(np.uint32).tobytes(), shared[i:j].astype(np.uint32).tobytes(),
+                    (b, fragment, _steps(ids[i:j]), counts[i:j].astype(np.uint32).tobytes(), shared[i:j].astype(np.uint32).tobytes(),
                      (h[s] & LOW).astype(np.uint32).tobytes(), (h[s] >> np.uint64(32)).astype(np.uint8).tobytes(),
                      held[s].astype(np.uint32).tobytes())
                 )
@@ -258,7 +265,7 @@ def _sum_documents(cuts: int, percent: int):
     """Sum the fragments per document; keep shingles, rare ones first, only where a link is possible."""
 
     def run(table: pa.Table) -> pa.Table:
-        ids, at = np.unique(_joined(table["docs"], np.int64), return_inverse=True)
+        ids, at = np.unique(_ids(table["docs"]), return_inverse=True)
         size = np.bincount(at, _joined(table["counts"], np.uint32), len(ids)).astype(np.int64)
         several = _joined(table["shared"], np.uint32)
         shared = np.bincount(at, several, len(ids)).astype(np.int64)
