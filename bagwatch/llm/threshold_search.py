@@ -69,8 +69,8 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, va
         used = np.concatenate([np.flatnonzero(query > 0), len(query) + np.flatnonzero(query < 0)])
         weights = query[columns[used]]
         met, scores = ids == query_id, np.full(n, -np.inf)
-        depth, count = 0, 0
-        while depth < n:
+        depth, count, left, best = 0, 0, n - int(met.sum()), np.zeros(0)
+        while count < left:
             deeper = min(n, max(2 * k, n // 64) if not depth else 3 * depth)
             seen = np.zeros(n, bool)
             if len(used):
@@ -82,10 +82,12 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, va
             met[fresh] = True
             scores[fresh] = values[fresh] @ query
             count += len(fresh)
+            best = np.concatenate([best, scores[fresh]])
+            best = np.partition(best, len(best) - k)[-k:] if len(best) > k else best
             bound = float(weights @ values[lists[used, depth - 1], columns[used]])
-            if count >= k and np.partition(scores, n - k)[n - k] > bound:
+            if count >= k and best.min() > bound:
                 break
-        least = np.partition(scores, n - k)[n - k] if count > k else -np.inf
+        least = best.min() if len(best) else np.inf
         top = np.flatnonzero((scores >= least) & (scores > -np.inf))
         top = top[np.lexsort((ids[top], -scores[top]))][:k]
         for column, part in zip(out, (np.full(len(top), query_id), ids[top], scores[top].astype(np.int64))):
