@@ -76,12 +76,19 @@ def _features(texts: pa.Array, lookup: np.ndarray | None) -> tuple[np.ndarray, n
     return both // width, both % width
 
 
+def _all_features(texts: pa.Array, step: int = 100) -> tuple[np.ndarray, np.ndarray]:
+    """``_features`` of a sample, a few texts at a time to save memory."""
+    parts = [(start, *_features(texts.slice(start, step), None)) for start in range(0, len(texts), step)]
+    rows = np.concatenate([(rows + start).astype(np.int32) for start, rows, _ in parts])
+    return rows, np.concatenate([slots.astype(np.int32) for _, _, slots in parts])
+
+
 def fit_toxicity(toxic: pa.Array, unlabelled: pa.Array, prior: float, steps: int = 300) -> ToxicityModel:
     """Fit on confirmed toxic texts, unlabelled texts and the share of toxic texts among the latter."""
     empty = ToxicityModel(np.zeros(1 << BITS, np.int16), np.zeros(1), float(np.log(max(prior, 1e-6) / (1 - min(prior, 0.999)))))
     if not len(toxic) or not len(unlabelled):
         return empty
-    sides = [_features(texts, None) for texts in (toxic, unlabelled)]
+    sides = [_all_features(texts) for texts in (toxic, unlabelled)]
     held = [np.bincount(slots, minlength=1 << BITS) for _, slots in sides]
     expected = (held[1] + 1) / (len(unlabelled) + 1) * len(toxic)
     surprise = held[0] * np.log(np.maximum(held[0], 1) / expected) - (held[0] - expected)
@@ -117,7 +124,7 @@ def fit_toxicity(toxic: pa.Array, unlabelled: pa.Array, prior: float, steps: int
     return ToxicityModel(lookup, np.concatenate([[0.0], w[1:]]), float(w[0]))
 
 
-def learn_toxicity(documents: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_unlabelled: int = 8000) -> ToxicityModel:
+def learn_toxicity(documents: DataFrame, labels: DataFrame, max_toxic: int = 1500, max_unlabelled: int = 3000) -> ToxicityModel:
     """Fit on at most ``max_toxic`` texts labelled toxic and ``max_unlabelled`` others, picked by a hash of their id.
 
     ``documents(doc_id, text)`` are the texts to learn from and
