@@ -29,7 +29,7 @@ def test_search_equals_scoring_everything(spread, dimensions):
         ("<p>a<p>b", "a\n\nb"),
         ("<ul><li>a<li>b</ul><ol start=3><li>c</ol>", "- a\n- b\n\n 3. c"),
         ("<table><tr><td>aa<td>b<tr><td>c<td>d</table>", "aa  b\nc   d"),
-        ("x<script>'</p>'</script><div style='display:none'>no</div><b hidden>no</b> y &amp; z", "x\ny & z"),
+        ("x<script>'</p>'</script><div style='display:none'>no</div><b hidden>no</b> y &amp; z", "x y & z"),
         ("<pre>a  b\n c</pre>", "a  b\n c"),
         ("</div><td>loose</p", "loose</p"),
     ],
