@@ -19,16 +19,14 @@ from pyspark.sql import functions as F
 from bagwatch import schemas
 from bagwatch.sources.storage import shared_scratch_root
 
-MAX_ROUNDS = 200
 
-
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(key, label)`` for every key of ``edges(key, link)``; label = smallest key of its component."""
     spark = edges.sparkSession
     shared_scratch_root(spark)
     edges = edges.checkpoint()
     labels = edges.select("key").distinct().withColumn("label", F.col("key")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         by_link = edges.join(labels, "key").groupBy("link").agg(F.min("label").alias("label"))
         spread = edges.join(by_link, "link").groupBy("key").agg(F.min("label").alias("label"))
         jumped = (
@@ -45,7 +43,6 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         labels = jumped
         if not changed:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def content_clusters(current: DataFrame) -> DataFrame:

@@ -18,8 +18,6 @@ from bagwatch.functions.paths import bag_of, self_and_ancestors
 BAG = ["bucket", "bag"]
 OBJECT = ["bucket", "name"]
 
-# Largest settings table turned into a literal scan predicate.
-SETTINGS_BROADCAST_ROWS = 10_000
 OBJECT_COLUMNS = [f.name for f in schemas.OBJECTS.fields]
 
 
@@ -43,29 +41,11 @@ def normalize_checksums(raw_objects: DataFrame) -> DataFrame:
 def audited_listing(raw_objects: DataFrame, bucket_settings: DataFrame) -> DataFrame:
     """Raw listing rows of enabled buckets, below each bucket's root prefix.
 
-    The settings table has one row per configured bucket.  When it is
-    within ``SETTINGS_BROADCAST_ROWS`` rows it becomes a literal predicate
-    (``bucket = b AND name LIKE 'prefix%'`` per bucket), which Spark pushes
-    into the Parquet scan, so row groups of other buckets and prefixes are
-    skipped; beyond that bound a join does the same work.
+    A semi-join, so any number of settings works and none repeats a row.
     """
     enabled = bucket_settings.where(F.col("enabled")).select("bucket", "root_prefix").distinct()
-    rows = enabled.limit(SETTINGS_BROADCAST_ROWS + 1).collect()
-    if len(rows) <= SETTINGS_BROADCAST_ROWS:
-        if not rows:
-            return raw_objects.where(F.lit(False))
-        keep = None
-        for row in rows:
-            test = F.col("bucket") == F.lit(row.bucket)
-            if row.root_prefix is not None:
-                test = test & F.col("name").startswith(row.root_prefix)
-            keep = test if keep is None else keep | test
-        return raw_objects.where(keep)
-    return (
-        raw_objects.join(enabled, "bucket")
-        .where(F.col("root_prefix").isNull() | F.col("name").startswith(F.col("root_prefix")))
-        .drop("root_prefix")
-    )
+    below = F.col("s.root_prefix").isNull() | F.col("o.name").startswith(F.col("s.root_prefix"))
+    return raw_objects.alias("o").join(enabled.alias("s"), (F.col("o.bucket") == F.col("s.bucket")) & below, "left_semi")
 
 
 def scan_objects(raw_objects: DataFrame, bucket_settings: DataFrame) -> DataFrame:
