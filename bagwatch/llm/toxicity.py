@@ -14,6 +14,7 @@ whole texts are scored batch by batch on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -76,11 +77,11 @@ def _features(texts: pa.Array, lookup: np.ndarray | None) -> tuple[np.ndarray, n
     return both // width, both % width
 
 
-def _all_features(texts: pa.Array, step: int = 100) -> tuple[np.ndarray, np.ndarray]:
-    """``_features`` of a sample, a few texts at a time to save memory."""
-    parts = [(start, *_features(texts.slice(start, step), None)) for start in range(0, len(texts), step)]
-    rows = np.concatenate([(rows + start).astype(np.int32) for start, rows, _ in parts])
-    return rows, np.concatenate([slots.astype(np.int32) for _, _, slots in parts])
+def _parts(texts: pa.Array, lookup: np.ndarray | None, step: int = 100) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``_features`` of a sample, a few texts at a time, so that memory does not grow with the sample."""
+    for start in range(0, len(texts), step):
+        rows, slots = _features(texts.slice(start, step), lookup)
+        yield rows + start, slots
 
 
 def fit_toxicity(toxic: pa.Array, unlabelled: pa.Array, prior: float, steps: int = 300) -> ToxicityModel:
@@ -88,24 +89,29 @@ def fit_toxicity(toxic: pa.Array, unlabelled: pa.Array, prior: float, steps: int
     empty = ToxicityModel(np.zeros(1 << BITS, np.int16), np.zeros(1), float(np.log(max(prior, 1e-6) / (1 - min(prior, 0.999)))))
     if not len(toxic) or not len(unlabelled):
         return empty
-    sides = [_all_features(texts) for texts in (toxic, unlabelled)]
-    held = [np.bincount(slots, minlength=1 << BITS) for _, slots in sides]
+    held = [np.zeros(1 << BITS, np.int32) for _ in range(2)]
+    holders = np.zeros(1 << BITS)  # equal for runs that exactly the same toxic texts hold
+    tag = np.random.default_rng(0).random(len(toxic))
+    for count, texts in zip(held, (toxic, unlabelled)):
+        for rows, slots in _parts(texts, None):
+            np.add.at(count, slots, 1)
+            if texts is toxic:
+                np.add.at(holders, slots, tag[rows])
     expected = (held[1] + 1) / (len(unlabelled) + 1) * len(toxic)
     surprise = held[0] * np.log(np.maximum(held[0], 1) / expected) - (held[0] - expected)
     # A run that only toxic texts hold is 1 / prior times as common among them; weak hints are left out.
     surprise[held[0] * prior < MIN_LIFT * expected] = 0
-    rows, slots = sides[0]
-    holders = np.bincount(slots, np.random.default_rng(0).random(len(toxic))[rows], 1 << BITS).round(9)
     able = np.flatnonzero(surprise > MIN_SURPRISE)
-    _, at, alike = np.unique(holders[able], return_inverse=True, return_counts=True)
+    _, at, alike = np.unique(holders[able].round(9), return_inverse=True, return_counts=True)
     able = able[alike[at] <= MAX_ALIKE]
     best = able[np.argsort(-surprise[able], kind="stable")][:MAX_FEATURES]
     lookup = np.zeros(1 << BITS, np.int16)
     lookup[best] = np.arange(1, len(best) + 1)
     x = []
-    for (rows, slots), texts in zip(sides, (toxic, unlabelled)):
+    for texts in (toxic, unlabelled):
         dense = np.zeros((len(texts), len(best) + 1), np.float32)
-        dense[rows, lookup[slots]] = 1
+        for rows, slots in _parts(texts, lookup):
+            dense[rows, slots] = 1
         dense[:, 0] = 1
         x.append(dense)
     w = np.zeros(len(best) + 1, np.float32)
@@ -124,7 +130,7 @@ def fit_toxicity(toxic: pa.Array, unlabelled: pa.Array, prior: float, steps: int
     return ToxicityModel(lookup, np.concatenate([[0.0], w[1:]]), float(w[0]))
 
 
-def learn_toxicity(documents: DataFrame, labels: DataFrame, max_toxic: int = 1500, max_unlabelled: int = 3000) -> ToxicityModel:
+def learn_toxicity(documents: DataFrame, labels: DataFrame, max_toxic: int = 3000, max_unlabelled: int = 8000) -> ToxicityModel:
     """Fit on at most ``max_toxic`` texts labelled toxic and ``max_unlabelled`` others, picked by a hash of their id.
 
     ``documents(doc_id, text)`` are the texts to learn from and
