@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,12 +18,15 @@ def body_text(data: Column) -> Column:
     """The decoded JSON body, or null when the data is not readable JSON.
 
     The data must be strict standard base64 whose bytes are valid UTF-8
-    and parse as JSON of any kind.  Anything else gives null, so one
-    malformed event cannot stop a job.
+    and hold exactly one JSON value of any kind.  Anything else, an object
+    that repeats a key included, gives null, so one malformed event cannot
+    stop a job.
     """
     text = F.try_validate_utf8(F.try_to_binary(data, F.lit("base64")).cast("string"))
     decoded = F.when(is_base64(data), text)
-    return F.when(F.try_parse_json(decoded).isNotNull(), decoded)
+    # The parser passes over text after the first value, which breaks an array or an object around it.
+    forms = [decoded, F.concat(F.lit("["), decoded, F.lit("]")), F.concat(F.lit('{"v":'), decoded, F.lit("}"))]
+    return F.when(reduce(and_, [F.try_parse_json(form).isNotNull() for form in forms]), decoded)
 
 
 def is_empty_object(body: Column) -> Column:

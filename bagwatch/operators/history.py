@@ -97,10 +97,13 @@ def current_manifest(records: DataFrame, match_on: str = "bag") -> DataFrame:
     if match_on != "bag":
         raise ValueError("match_on must be 'bag' or 'file_name'")
     held = _file_rows(records).where(F.col("file_md5sum").isNotNull())
+    # Grouping without the run time shuffles once more, by file, so a large bag spreads over all tasks.
+    keys = [c for c in schemas.CURRENT_MANIFEST_COLUMNS if c != "fixity_date"]
     return (
         held.join(latest_runs(records), RUN, "left_semi")
+        .groupBy(*keys)
+        .agg(F.max("fixity_date").alias("fixity_date"))
         .select(*schemas.CURRENT_MANIFEST_COLUMNS)
-        .distinct()
     )
 
 

@@ -175,6 +175,7 @@ def crc_md5_conflict(records: DataFrame) -> DataFrame:
     )
     files = (
         rows.where(F.col("bucket").isNotNull() & F.col("bag").isNotNull() & F.col("file_name").isNotNull())
+        .join(crcs, "file_md5sum", "left_semi")
         .select("file_md5sum", *FILE)
         .distinct()
         .groupBy("file_md5sum")

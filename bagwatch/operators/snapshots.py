@@ -32,16 +32,12 @@ def snapshot_records(payload: DataFrame, run_time: datetime) -> DataFrame:
 def fill_missing_md5(payload: DataFrame, contents: DataFrame) -> DataFrame:
     """Payload with MD5s the listing lacks computed from stored bytes.
 
-    Only objects without an MD5 (composite uploads, undecodable digests)
-    are looked up, and only their contents are hashed; the other rows pass
-    through without a join.
+    Only objects without an MD5 (composite uploads, undecodable digests) are
+    joined.  Stored bytes are hashed where they are read, so that digests and
+    never the bytes are shuffled.
     """
     lacking = payload.where(F.col("md5sum").isNull())
-    computed = (
-        contents.join(lacking.select(*OBJECT).distinct(), OBJECT, "left_semi")
-        .select(*OBJECT, md5_hex(F.col("content")).alias("computed_md5sum"))
-        .distinct()
-    )
+    computed = contents.select(*OBJECT, md5_hex(F.col("content")).alias("computed_md5sum")).distinct()
     filled = lacking.join(computed, OBJECT, "left").select(
         *[F.col(c) for c in payload.columns if c != "md5sum"],
         F.col("computed_md5sum").alias("md5sum"),
@@ -68,20 +64,14 @@ def candidate_payload(objects: DataFrame, contents: DataFrame, bags: DataFrame |
 
 def decide(filled: DataFrame, run_time: datetime, bags: DataFrame | None = None) -> SweepPlan:
     """Split a filled payload into what the run snapshots and what it skips."""
-    considered = filled.select(*BAG).distinct() if bags is None else bags.select(*BAG).distinct()
     skipped = filled.where(F.col("md5sum").isNull()).select(*BAG).distinct()
     complete = filled.join(skipped, BAG, "left_anti")
-    counts = complete.groupBy(*BAG).agg(F.count("*").alias("n_records"))
-    summary = (
-        considered.join(counts, BAG, "left")
-        .join(skipped.withColumn("is_skipped", F.lit(True)), BAG, "left")
-        .select(
-            *BAG,
-            F.when(F.col("is_skipped").isNull(), F.coalesce("n_records", F.lit(0)))
-            .cast("long")
-            .alias("n_records"),
-        )
-    )
+    counts = filled.groupBy(*BAG).agg(F.count("*").alias("n_rows"), F.count_if(F.col("md5sum").isNull()).alias("n_lacking"))
+    considered = counts.select(*BAG) if bags is None else bags.select(*BAG).distinct()
+    if bags is not None:
+        counts = considered.join(counts, BAG, "left")
+    n_records = F.when(F.coalesce("n_lacking", F.lit(0)) == 0, F.coalesce("n_rows", F.lit(0)))
+    summary = counts.select(*BAG, n_records.cast("long").alias("n_records"))
     return SweepPlan(considered, complete, snapshot_records(complete, run_time), skipped, summary)
 
 

@@ -58,7 +58,8 @@ def snapshot_bags(
     """
     filled = materialize(snapshots.candidate_payload(objects, contents, bags), "payload")
     plan = snapshots.decide(filled, run_time, bags)
-    written = materialize(manifests.write_manifests(plan.payload, manifest_root), "manifests")
+    emptied = None if bags is None else plan.summary.where("n_records = 0")
+    written = materialize(manifests.write_manifests(plan.payload, manifest_root, emptied), "manifests")
     ledger.append_run(plan.records, ledger_path, run_id)
     appended = ledger.read_run(objects.sparkSession, ledger_path, run_id)
     return RunResult(appended, written, plan.skipped, plan.summary)
@@ -141,7 +142,7 @@ def export_change_log(operations: DataFrame, path: str) -> None:
     (
         reports.change_log(operations)
         .withColumn("month", F.date_format(utc_month_start(F.col("fixity_date")), "yyyy-MM"))
-        .sortWithinPartitions("month")
+        .hint("rebalance", F.col("month"))
         .write.mode("overwrite")
         .partitionBy("month")
         .parquet(path)

@@ -2,27 +2,31 @@
 
 Layout: a Parquet dataset partitioned by ``run_id``.  Every write of a run
 goes to a fresh partition, ``run_id=<run>@<token>``, and is then published
-by writing the next version of a small catalogue, ``_runs/v<n>.json``, that
-maps each run to its current partition.  Readers take the newest version
-and read only the partitions it names, so:
-
-* a run is invisible until its write has completed, on any store, since the
-  catalogue is a single file written once;
-* retrying a run writes a new partition and republishes the run, so it
-  replaces its earlier attempt instead of duplicating it, and readers see
-  either the old rows or the new ones;
-* compaction writes the compacted rows to fresh partitions and publishes
-  them in one version, so the whole ledger is replaced at once.
-
-Superseded partitions stay on disk, unread.  A ledger has one writer at a
-time.  A plain Parquet file or folder without a catalogue (for example an
-export of an older ledger) is read as it is.
+by one small file of its own in the catalogue folder ``_runs``, which names
+the run's partition.  Readers take the newest partition published for each
+run and read only those, so:
+
+* a run is invisible until its write has completed, on any store;
+* writers never share a catalogue file, so runs written side by side, by a
+  sweep and a change stream for example, are all kept;
+* retrying a run publishes a new partition for it, which replaces its earlier
+  attempt instead of duplicating it;
+* compaction publishes all its partitions in one file, which also names those
+  they replace, so the ledger changes at once and keeps runs added meanwhile.
+
+Superseded partitions stay on disk, unread.  A run must not be retried while
+a compaction that covers it is going on.  A plain Parquet folder without a
+catalogue (for example an export of an older ledger) is read as it is; the
+first append copies its rows into the run ``imported``.
 """
 
 from __future__ import annotations
 
 import json
+import re
+import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +41,7 @@ RUN_ID = "run_id"
 CATALOGUE = "_runs"
 SEPARATOR = "@"
 
-# Most partitions named in a partition filter; beyond it, a semi-join.
-MAX_LISTED_RUNS = 10_000
-# Most partitions a current-state read lists by name before it stops pruning.
-MAX_PRUNED_RUNS = 100_000
+IMPORTED = "imported"
 
 _WITH_RUN = T.StructType([*schemas.LEDGER.fields, T.StructField(RUN_ID, T.StringType())])
 
@@ -49,26 +50,34 @@ def _catalogue(path: str) -> str:
     return f"{path.rstrip('/')}/{CATALOGUE}"
 
 
-def _versions(path: str) -> list[str]:
-    fs, folder = storage.filesystem(_catalogue(path))
-    if fs.get_file_info(folder).type == pafs.FileType.NotFound:
-        return []
-    names = [
-        i.base_name
-        for i in fs.get_file_info(pafs.FileSelector(folder))
-        if i.type == pafs.FileType.File and i.base_name.startswith("v") and i.base_name.endswith(".json")
-    ]
-    return sorted(names)
+def _publish(path: str, runs: dict[str, str], replaced: list[str] = ()) -> None:
+    """Add one catalogue file: written under a temporary name, then renamed."""
+    storage.make_dirs(_catalogue(path))
+    name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    temporary = f"{_catalogue(path)}/.{name}.tmp"
+    storage.write_text(temporary, json.dumps({"runs": runs, "replaced": list(replaced)}))
+    storage.rename(temporary, f"{_catalogue(path)}/{name}.json")
 
 
 def published(path: str) -> dict[str, str]:
-    """The newest catalogue: each committed run and the partition holding it."""
-    versions = _versions(path)
-    if not versions:
+    """Each committed run and the partition holding it."""
+    if not storage.exists(_catalogue(path)):
         return {}
     fs, folder = storage.filesystem(_catalogue(path))
-    with fs.open_input_stream(f"{folder}/{versions[-1]}") as f:
-        return json.loads(f.read().decode("utf-8"))
+    files = sorted(i.path for i in fs.get_file_info(pafs.FileSelector(folder)) if re.fullmatch(r"\d+-\w+\.json", i.base_name))
+
+    def read(file: str) -> dict:
+        with fs.open_input_stream(file) as f:
+            return json.loads(f.read())
+
+    runs: dict[str, str] = {}
+    with ThreadPoolExecutor(16) as pool:
+        for entry in pool.map(read, files):
+            replaced = set(entry["replaced"])
+            if replaced:
+                runs = {run: partition for run, partition in runs.items() if partition not in replaced}
+            runs.update(entry["runs"])
+    return runs
 
 
 def committed_runs(path: str) -> list[str]:
@@ -76,28 +85,14 @@ def committed_runs(path: str) -> list[str]:
     return sorted(published(path))
 
 
-def _publish(path: str, runs: dict[str, str]) -> None:
-    """Write the next catalogue version: under a temporary name, then renamed."""
-    versions = _versions(path)
-    number = int(versions[-1][1:-5]) + 1 if versions else 1
-    storage.make_dirs(_catalogue(path))
-    temporary = f"{_catalogue(path)}/.v{number:012d}.{uuid.uuid4().hex}.tmp"
-    storage.write_text(temporary, json.dumps(runs, sort_keys=True))
-    storage.rename(temporary, f"{_catalogue(path)}/v{number:012d}.json")
+def _partitions(spark: SparkSession, path: str, partitions: list[str]) -> DataFrame:
+    """Rows of the named partitions; the others are pruned by name and never opened."""
+    return spark.read.schema(_WITH_RUN).parquet(path).where(F.col(RUN_ID).isin(partitions))
 
 
 def _committed_rows(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the published partitions, with the ``run_id`` partition column."""
-    rows = spark.read.schema(_WITH_RUN).parquet(path)
-    partitions = sorted(published(path).values())
-    if len(partitions) <= MAX_LISTED_RUNS:
-        return rows.where(F.col(RUN_ID).isin(partitions))
-    versions = _versions(path)
-    listed = (
-        spark.read.text(f"{_catalogue(path)}/{versions[-1]}", wholetext=True)
-        .select(F.explode(F.map_values(F.from_json("value", "map<string,string>"))).alias(RUN_ID))
-    )
-    return rows.join(listed, RUN_ID, "left_semi")
+    return _partitions(spark, path, sorted(published(path).values()))
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -111,31 +106,24 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
         if not published(path):
             return spark.createDataFrame([], schemas.LEDGER)
         return _committed_rows(spark, path).select(*schemas.LEDGER_COLUMNS)
-    if not storage.data_files(path):
+    if not storage.has_data(path):
         return spark.createDataFrame([], schemas.LEDGER)
     return spark.read.schema(schemas.LEDGER).parquet(path).select(*schemas.LEDGER_COLUMNS)
 
 
-def partitions_with_latest_runs(rows: DataFrame, partition: str, limit: int = MAX_PRUNED_RUNS) -> list[str] | None:
-    """Values of ``partition`` holding some bag's latest run, or None past ``limit``.
+def partitions_with_latest_runs(rows: DataFrame, partition: str) -> list:
+    """Values of ``partition`` holding some bag's latest run.
 
     Found from a scan of four columns; the caller then reads only those
-    partitions.
+    partitions.  The list is never longer than the list of partitions that
+    Spark itself keeps to plan the scan.
     """
     index = rows.select("bucket", "bag", "fixity_date", partition).where(
         F.col("bucket").isNotNull() & F.col("bag").isNotNull() & F.col("fixity_date").isNotNull()
     )
     latest = index.groupBy("bucket", "bag").agg(F.max("fixity_date").alias("fixity_date"))
-    holders = (
-        index.join(latest, ["bucket", "bag", "fixity_date"], "left_semi")
-        .select(partition)
-        .distinct()
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(holders) > limit:
-        return None
-    return [r[partition] for r in holders]
+    holders = index.join(latest, ["bucket", "bag", "fixity_date"], "left_semi").select(partition).distinct()
+    return [r[partition] for r in holders.collect()]
 
 
 def read_latest_runs(spark: SparkSession, path: str) -> DataFrame:
@@ -152,14 +140,12 @@ def read_latest_runs(spark: SparkSession, path: str) -> DataFrame:
         return read_ledger(spark, path)
     committed = _committed_rows(spark, path)
     keep = partitions_with_latest_runs(committed, RUN_ID)
-    if keep is None:
-        return read_ledger(spark, path)
     return committed.where(F.col(RUN_ID).isin(keep)).select(*schemas.LEDGER_COLUMNS)
 
 
 def open_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """Read the ledger, creating an empty one at ``path`` when it is absent."""
-    if not storage.exists(path):
+    """Read the ledger, creating an empty one where ``path`` is missing or an empty folder."""
+    if not storage.exists(_catalogue(path)) and not storage.has_data(path):
         storage.make_dirs(path)
         storage.write_text(f"{path.rstrip('/')}/_schema.json", schemas.LEDGER.json())
         _publish(path, {})
@@ -192,25 +178,23 @@ def append_run(records: DataFrame, path: str, run_id: str) -> None:
     never duplicates it.  A failed write raises and publishes nothing.
     """
     _check_run_id(run_id)
+    if not storage.exists(_catalogue(path)) and storage.has_data(path):
+        _write_run(read_ledger(records.sparkSession, path), path, IMPORTED)
+    _write_run(records, path, run_id)
+
+
+def _write_run(records: DataFrame, path: str, run_id: str) -> None:
     partition = f"{run_id}{SEPARATOR}{uuid.uuid4().hex}"
     _write_partitions(records.withColumn(RUN_ID, F.lit(partition)), path)
-    runs = published(path)
-    runs[run_id] = partition
-    _publish(path, runs)
+    _publish(path, {run_id: partition})
 
 
 def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
     """The rows of one published run (none for an empty or unknown run)."""
     partition = published(path).get(run_id)
-    folder = f"{path.rstrip('/')}/{RUN_ID}={partition}"
-    if partition is None or not storage.data_files(folder):
+    if partition is None:
         return spark.createDataFrame([], schemas.LEDGER)
-    return (
-        spark.read.schema(_WITH_RUN)
-        .parquet(path)
-        .where(F.col(RUN_ID) == partition)
-        .select(*schemas.LEDGER_COLUMNS)
-    )
+    return _partitions(spark, path, [partition]).select(*schemas.LEDGER_COLUMNS)
 
 
 def read_with_runs(spark: SparkSession, path: str) -> DataFrame:
@@ -220,17 +204,19 @@ def read_with_runs(spark: SparkSession, path: str) -> DataFrame:
             return spark.createDataFrame([], _WITH_RUN).withColumnRenamed(RUN_ID, "run")
         rows = _committed_rows(spark, path)
         return rows.select(*schemas.LEDGER_COLUMNS, F.split(RUN_ID, SEPARATOR).getItem(0).alias("run"))
-    return read_ledger(spark, path).withColumn("run", F.lit("imported"))
+    return read_ledger(spark, path).withColumn("run", F.lit(IMPORTED))
 
 
 def replace_ledger(spark: SparkSession, rows: DataFrame, path: str, run_column: str | None = None) -> None:
-    """Replace the whole ledger with ``rows``, published in one catalogue version.
+    """Replace the whole ledger with ``rows``, published in one catalogue file.
 
     Each row is filed under the run named in ``run_column`` (``compacted``
     when none is given), so later retries of those runs still replace their
     own rows.  The rows are written to fresh partitions first; the ledger
-    changes only when the new catalogue version appears.
+    changes only when the new catalogue file appears.  ``rows`` must come from
+    the runs published when this is called; runs added later are kept.
     """
+    replaced = sorted(published(path).values())
     token = uuid.uuid4().hex
     owner = F.col(run_column) if run_column else F.lit("compacted")
     staged = rows.withColumn("_owner", owner).withColumn(RUN_ID, F.concat("_owner", F.lit(SEPARATOR + token)))
@@ -238,8 +224,9 @@ def replace_ledger(spark: SparkSession, rows: DataFrame, path: str, run_column:
     owners = [r["_owner"] for r in staged.select("_owner").distinct().collect()]
     for owner_id in owners:
         _check_run_id(owner_id)
-    _write_partitions(staged, path)
-    _publish(path, {owner_id: f"{owner_id}{SEPARATOR}{token}" for owner_id in owners})
+    # Few files per run: rows of a run come together, and large runs are split again.
+    _write_partitions(staged.hint("rebalance", F.col(RUN_ID)), path)
+    _publish(path, {owner_id: f"{owner_id}{SEPARATOR}{token}" for owner_id in owners}, replaced)
 
 
 def _materialize(df: DataFrame) -> DataFrame:

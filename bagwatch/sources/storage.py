@@ -33,24 +33,21 @@ def exists(path: str) -> bool:
     return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 
-def data_files(path: str) -> list[str]:
-    """Visible files below a path, skipping names Spark treats as hidden."""
+def has_data(path: str) -> bool:
+    """Whether a path is, or holds at any depth, a file that Spark would read (not a hidden one)."""
     fs, p = filesystem(path)
     info = fs.get_file_info(p)
-    if info.type == pafs.FileType.NotFound:
-        return []
-    if info.type == pafs.FileType.File:
-        return [p]
-    found = fs.get_file_info(pafs.FileSelector(p, recursive=True))
-    out = []
-    for f in found:
-        if f.type != pafs.FileType.File:
-            continue
-        relative = f.path[len(p) :].lstrip("/")
-        if any(part.startswith(("_", ".")) for part in relative.split("/")):
-            continue
-        out.append(f.path)
-    return out
+    if info.type != pafs.FileType.Directory:
+        return info.type == pafs.FileType.File
+    folders = [p]
+    while folders:
+        for found in fs.get_file_info(pafs.FileSelector(folders.pop())):
+            if found.base_name.startswith(("_", ".")):
+                continue
+            if found.type == pafs.FileType.File:
+                return True
+            folders.append(found.path)
+    return False
 
 
 def make_dirs(path: str) -> None:

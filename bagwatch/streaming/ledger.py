@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import threading
+import json
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from bagwatch import schemas
 from bagwatch.operators import history, inventory
 from bagwatch.operators import notifications as notes
 from bagwatch.plans.jobs import materialize, snapshot_bags
+from bagwatch.sources import ledger, storage
 from bagwatch.sources.ledger import partitions_with_latest_runs
 from bagwatch.streaming import sinks
 
@@ -50,9 +52,7 @@ def read_current_manifest(spark: SparkSession, log: str) -> DataFrame:
     """
     rows = sinks.read_batches(spark, log, schemas.LEDGER)
     keep = partitions_with_latest_runs(rows, sinks.BATCH)
-    if keep is not None:
-        rows = rows.where(F.col(sinks.BATCH).isin(keep))
-    return history.current_manifest(rows.drop(sinks.BATCH))
+    return history.current_manifest(rows.where(F.col(sinks.BATCH).isin(keep)).drop(sinks.BATCH))
 
 
 def publish_current_manifest(spark: SparkSession, log: str, table: str) -> DataFrame:
@@ -62,53 +62,56 @@ def publish_current_manifest(spark: SparkSession, log: str, table: str) -> DataF
 
 
 class RunClock:
-    """Run times that strictly increase from batch to batch."""
+    """Run times that strictly increase, and come after every run of the ledger at the start."""
 
-    def __init__(self):
-        self._last = None
-        self._lock = threading.Lock()
+    def __init__(self, spark: SparkSession, ledger_path: str):
+        latest = ledger.read_ledger(spark, ledger_path).agg(F.unix_micros(F.max("fixity_date"))).first()[0]
+        self._last = datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=latest or 0)
 
     def next(self) -> datetime:
-        with self._lock:
-            now = datetime.now(timezone.utc)
-            if self._last is not None and now <= self._last:
-                now = self._last + timedelta(microseconds=1)
-            self._last = now
-            return now
+        self._last = max(datetime.now(timezone.utc), self._last + timedelta(microseconds=1))
+        return self._last
+
+
+def _stream_id(checkpoint: str) -> str:
+    """The id that Spark stores with a checkpoint: kept by restarts, new for every new checkpoint."""
+    fs, path = storage.filesystem(f"{checkpoint.rstrip('/')}/metadata")
+    with fs.open_input_stream(path) as f:
+        return json.loads(f.read())["id"]
 
 
 def start_fixity_on_change(
     notifications: DataFrame,
-    raw_objects: DataFrame,
-    contents: DataFrame,
+    read_objects: Callable[[], DataFrame],
+    read_contents: Callable[[], DataFrame],
     ledger_path: str,
     manifest_root: str,
     checkpoint: str,
     run_prefix: str = "change",
-    clock: RunClock | None = None,
     **trigger,
 ) -> StreamingQuery:
     """Snapshot the bags that change notifications touch, batch by batch.
 
     Events are decoded and the job's own manifest writes dropped inside the
-    stream; each micro-batch routes its events to bags (known bags come from
-    the listing), snapshots every routed bag once (manifests first, then
-    the ledger) and appends the run as ``<run_prefix>-<batch id>``, so a
-    replayed batch replaces its own run.
+    stream.  Each micro-batch calls ``read_objects`` and ``read_contents`` for
+    the store listing and bytes as they are then, routes its events to bags
+    (known bags come from that listing), snapshots every routed bag once
+    (manifests first, then the ledger) and appends the run as
+    ``<run_prefix>-<stream id>-<batch id>``.  A replayed batch thus replaces
+    its own run, and no other stream's.
     """
-    clock = clock or RunClock()
-    # The listing is read once per query start, not once per micro-batch.
-    objects = materialize(inventory.normalize_checksums(raw_objects), "listing")
-    known = materialize(inventory.discover_bags(objects), "known-bags")
+    spark = notifications.sparkSession
+    clock = RunClock(spark, ledger_path)
     events = notes.drop_manifest_events(notes.decode_notifications(notifications))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        objects = materialize(inventory.normalize_checksums(read_objects()), "listing")
+        known = inventory.discover_bags(objects)
         bags = materialize(notes.route_notifications(batch, known).select("bucket", "bag").distinct(), "routed")
         if bags.isEmpty():
             return
-        snapshot_bags(
-            objects, contents, ledger_path, manifest_root, clock.next(), f"{run_prefix}-{batch_id:09d}", bags
-        )
+        run_id = f"{run_prefix}-{_stream_id(checkpoint)}-{batch_id:09d}"
+        snapshot_bags(objects, read_contents(), ledger_path, manifest_root, clock.next(), run_id, bags)
 
     return (
         events.writeStream.foreachBatch(handle)

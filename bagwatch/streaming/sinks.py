@@ -23,7 +23,7 @@ def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All batch folders of a log, with a ``batch_id`` column."""
-    if not storage.data_files(path):
+    if not storage.has_data(path):
         return spark.createDataFrame([], schema).withColumn(BATCH, F.lit(None).cast("long"))
     return spark.read.schema(schema).parquet(path).withColumn(BATCH, F.col(BATCH).cast("long"))
 

@@ -57,6 +57,10 @@ def test_bodies(spark):
         base64.b64encode(b'{"kind": "x"}').decode(): ('{"kind": "x"}', False),
         base64.b64encode(b"[1, 2]").decode(): ("[1, 2]", False),
         base64.b64encode(b"null").decode(): ("null", False),
+        base64.b64encode(b"{} junk").decode(): (None, False),
+        base64.b64encode(b"{}{}").decode(): (None, False),
+        base64.b64encode(b"1],[2").decode(): (None, False),
+        base64.b64encode(b'{"a": 1, "a": 2}').decode(): (None, False),
         base64.b64encode(b"\xff\xfe").decode(): (None, False),
         base64.b64encode(b'{"a": 1,}').decode(): (None, False),
         "not base64!": (None, False),

@@ -147,11 +147,58 @@ def test_current_state_reads_only_latest_partitions(spark, workdir):
     assert {tuple(r) for r in history.current_manifest(pruned).collect()} == want
 
 
-def test_many_runs_use_catalogue_join(spark, workdir, monkeypatch):
+def test_only_published_partitions_count(spark, workdir):
     path = os.path.join(workdir, "ledger")
     for i in range(3):
         ledger.append_run(build_ledger(spark, [("b", "x", "x/data/f", f"M{i}", i + 1)]), path, f"r{i}")
     build_ledger(spark, [("b", "x", "x/data/g", "B", 9)]).write.parquet(os.path.join(path, "run_id=unfinished@x"))
-    monkeypatch.setattr(ledger, "MAX_LISTED_RUNS", 1)
     assert ledger.read_ledger(spark, path).count() == 3
     assert {r.file_md5sum for r in history.current_manifest(ledger.read_latest_runs(spark, path)).collect()} == {"M2"}
+
+
+def test_appending_to_a_plain_ledger_keeps_its_rows(spark, workdir):
+    path = os.path.join(workdir, "ledger")
+    build_ledger(spark, [("b", "x", "x/data/f", "A", 1), ("b", "x", "x/data/g", "B", 1)]).write.parquet(path)
+    ledger.append_run(build_ledger(spark, [("b", "x", "x/data/f", "C", 2)]), path, "r2")
+    assert sorted(r.file_md5sum for r in ledger.read_ledger(spark, path).collect()) == ["A", "B", "C"]
+    assert ledger.committed_runs(path) == ["imported", "r2"]
+
+
+def test_interleaved_writers_keep_both_runs(spark, workdir, monkeypatch):
+    path = os.path.join(workdir, "ledger")
+    publish = ledger._publish
+
+    def after_another_writer(*args):
+        monkeypatch.setattr(ledger, "_publish", publish)
+        ledger.append_run(build_ledger(spark, [("b", "x", "x/data/f", "B", 2)]), path, "other")
+        publish(*args)
+
+    ledger.append_run(build_ledger(spark, [("b", "x", "x/data/f", "Z", 1)]), path, "first")
+    monkeypatch.setattr(ledger, "_publish", after_another_writer)
+    ledger.append_run(build_ledger(spark, [("b", "x", "x/data/f", "A", 1)]), path, "one")
+    assert sorted(r.file_md5sum for r in ledger.read_ledger(spark, path).collect()) == ["A", "B", "Z"]
+
+
+def test_run_id_with_a_colon_and_an_empty_folder(spark, workdir):
+    path = os.path.join(workdir, "ledger")
+    os.makedirs(path)
+    assert ledger.open_ledger(spark, path).count() == 0 and os.path.isdir(os.path.join(path, "_runs"))
+    run_id = "sweep-2026-06-25T08:00:00"
+    ledger.append_run(build_ledger(spark, [("b", "x", "x/data/f", "A", 1)]), path, run_id)
+    assert ledger.read_run(spark, path, run_id).count() == 1
+    ledger.append_run(build_ledger(spark, []), path, "nothing")
+    assert ledger.read_run(spark, path, "nothing").count() == 0
+
+
+def test_manifests_of_awkward_bag_names_below_a_uri(spark, workdir):
+    bags = ["a", "a#1", "a b", "a%20b", "a?x", "\u00e9"]
+    payload = inventory.bag_payload(inventory.normalize_checksums(listing(spark, [("b", f"{bag}/data/f") for bag in bags])))
+    emptied = spark.createDataFrame([("b", "gone")], "bucket string, bag string")
+    root = os.path.join(workdir, "store")
+    os.makedirs(root)
+    written = jobs.materialize(manifests.write_manifests(payload, f"file://{root}", emptied), "manifests")
+    assert {r.bag: r.content.split("\t")[0] for r in manifests.read_manifests(written, f"file://{root}").collect()} == {
+        "gone": "", **{bag: f"{bag}/data/f" for bag in bags}
+    }
+    for bag in [*bags, "gone"]:
+        assert os.listdir(os.path.join(root, "b", bag)) == ["manifest-md5sum.txt"]

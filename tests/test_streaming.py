@@ -9,8 +9,9 @@ from bagwatch.operators import history
 from bagwatch.streaming import events as stream_events
 from bagwatch.streaming import ledger as stream_ledger
 from bagwatch.streaming.events import merge_sessions
+from bagwatch.sources.ledger import read_with_runs
 from bagwatch.streaming.sources import ledger_stream, notification_stream
-from tests.builders import T0, ledger
+from tests.builders import T0, ledger, listing
 
 import numpy as np
 
@@ -79,3 +80,23 @@ def test_current_manifest_stream_keeps_later_run(spark, workdir):
     got = {tuple(r) for r in stream_ledger.read_current_manifest(spark, log).collect()}
     want = {tuple(r) for r in history.current_manifest(ledger(spark, everything)).collect()}
     assert got == want and len(got) == 4
+
+
+def test_each_change_batch_snapshots_the_current_listing(spark, workdir):
+    """A file stored between two batches is in the second run; a new checkpoint replaces no run."""
+    src, path, store = (os.path.join(workdir, n) for n in ("in", "ledger", "store"))
+    names = []
+    for checkpoint in ("ck", "ck", "another-ck"):
+        names.append(f"x/data/f{len(names)}")
+        arrive(spark, spark.createDataFrame([note(len(names), len(names), names[-1])], schemas.NOTIFICATIONS), src)
+        run(stream_ledger.start_fixity_on_change(
+            notification_stream(spark, src, 10),
+            lambda: listing(spark, [("b1", n) for n in names]),
+            lambda: spark.createDataFrame([], schemas.CONTENTS),
+            path, store, os.path.join(workdir, checkpoint),
+        ))
+    runs = {}
+    for r in read_with_runs(spark, path).collect():
+        runs.setdefault((r.fixity_date, r.run), set()).add(r.file_name)
+    assert [len(files) for _, files in sorted(runs.items())] == [1, 2, 3]
+    assert len({time for time, _ in runs}) == 3
