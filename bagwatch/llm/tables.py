@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bagwatch.sources.storage import shared_scratch_root
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -19,9 +21,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     application ends.
     """
     spark = df.sparkSession
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root is None:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_scratch_root(spark)
     path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
