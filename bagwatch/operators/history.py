@@ -82,6 +82,13 @@ def latest_runs(records: DataFrame) -> DataFrame:
     return _in_runs(records).groupBy(*BAG).agg(F.max("fixity_date").alias("fixity_date"))
 
 
+def recent_rows(records: DataFrame, runs: int) -> DataFrame:
+    """Ledger rows of each bag's last ``runs`` runs."""
+    dates = _in_runs(records).groupBy(*BAG).agg(F.sort_array(F.collect_set("fixity_date"), asc=False).alias("dates"))
+    recent = dates.select(*BAG, F.explode(F.slice("dates", 1, runs)).alias("fixity_date"))
+    return _in_runs(records).join(recent, RUN, "left_semi")
+
+
 def current_manifest(records: DataFrame, match_on: str = "bag") -> DataFrame:
     """What the archive holds now.
 
@@ -112,6 +119,37 @@ def manifest_as_of(records: DataFrame, as_of: datetime) -> DataFrame:
     return current_manifest(records.where(F.col("fixity_date") <= F.lit(as_of)))
 
 
+def content_timeline(records: DataFrame) -> DataFrame:
+    """When each file held which content: one row per unbroken stretch of runs.
+
+    ``valid_from`` is the stretch's first run and ``valid_to`` the bag's first
+    run after it, null while the content is still there.  Each run's successor
+    is looked up once, together with its version; the stretches of a file are
+    then found on the partitioning its runs were gathered with.
+    """
+    following = F.lead("fixity_date").over(Window.partitionBy(*BAG).orderBy("version"))
+    runs = run_versions(records).withColumn("next_run", following)
+    content = [*FILE, "file_md5sum"]
+    run = F.struct("version", "fixity_date", "next_run")
+    held = (
+        _file_rows(records)
+        .where(F.col("file_md5sum").isNotNull())
+        .join(runs, RUN)
+        .groupBy(*content)
+        .agg(F.array_sort(F.collect_set(run)).alias("runs"))
+    )
+    return (
+        held.select(*content, F.posexplode("runs").alias("nth", "run"))
+        .groupBy(*content, (F.col("run.version") - F.col("nth")).alias("stretch"))
+        .agg(
+            F.min("run.fixity_date").alias("valid_from"),
+            F.max_by("run.next_run", "run.version").alias("valid_to"),
+            F.count("*").alias("n_runs"),
+        )
+        .drop("stretch")
+    )
+
+
 def file_histories(records: DataFrame, columns: list[str]) -> DataFrame:
     """One row per file: ``hist``, the distinct ``(version, *columns)`` of its rows.
 

@@ -116,6 +116,17 @@ def route_notifications(events: DataFrame, known_bags: DataFrame) -> DataFrame:
     return direct_routes(decisions).unionByName(sweeps.select(*ROUTE_COLUMNS))
 
 
+def requested_bags(events: DataFrame, known_bags: DataFrame) -> DataFrame:
+    """Distinct ``(bucket, bag)`` that any event asks to re-check.
+
+    Sweeps only decide which buckets' known bags are taken, so their events
+    are never paired with bags.
+    """
+    decisions = route_decisions(events, known_bags)
+    swept = known_bags.select(*BAG).join(sweep_requests(decisions).select("bucket"), "bucket", "left_semi")
+    return direct_routes(decisions).select(*BAG).union(swept.select(*BAG)).distinct()
+
+
 def unrouted_notifications(events: DataFrame, known_bags: DataFrame) -> DataFrame:
     """Events that ask for no bag at all, so no run would ever cover them.
 
@@ -123,7 +134,9 @@ def unrouted_notifications(events: DataFrame, known_bags: DataFrame) -> DataFram
     a bucket in which no bag is known.  Each distinct event once, with its
     six columns.
     """
-    routed = route_notifications(events, known_bags).select("event_id").distinct()
+    decisions = route_decisions(events, known_bags)
+    swept = sweep_requests(decisions).join(known_bags.select("bucket").distinct(), "bucket", "left_semi")
+    routed = direct_routes(decisions).select("event_id").union(swept.select("event_id"))
     return events.select(*schemas.NOTIFICATION_COLUMNS).distinct().join(routed, "event_id", "left_anti")
 
 

@@ -685,3 +685,41 @@ def validate_ledger(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ledger_dedup(records: DataFrame) -> DataFrame:
     """Every distinct ledger row once; nulls compare equal."""
     return records.select(*schemas.LEDGER_COLUMNS).distinct()
+
+
+def restore_plan(current: DataFrame, objects: DataFrame) -> DataFrame:
+    """Recorded files that the store has lost or changed, each with a copy to restore it from.
+
+    ``current`` is the current manifest and ``objects`` the listing with hex
+    digests.  ``state`` is ``missing`` or ``changed``; an object listed without
+    an MD5 proves nothing, so its file is left out.  ``n_copies`` counts the
+    listed objects with the recorded MD5 anywhere, the first of which is the
+    source.
+    """
+    listed = objects.select("bucket", F.col("name").alias("file_name"), "md5sum").distinct()
+    places = listed.groupBy("bucket", "file_name").agg(
+        F.collect_set("md5sum").alias("digests"), F.bool_or(F.col("md5sum").isNull()).alias("unproven")
+    )
+    state = F.when(F.col("digests").isNull(), "missing").when(
+        ~F.col("unproven") & ~F.array_contains("digests", F.col("file_md5sum")), "changed"
+    )
+    lost = (
+        current.select(*FILE, "file_md5sum")
+        .distinct()
+        .join(places, ["bucket", "file_name"], "left")
+        .withColumn("state", state)
+        .where(F.col("state").isNotNull())
+    )
+    copies = (
+        listed.where(F.col("md5sum").isNotNull())
+        .groupBy(F.col("md5sum").alias("file_md5sum"))
+        .agg(F.count("*").alias("n_copies"), F.min(F.struct("bucket", "file_name")).alias("source"))
+    )
+    return lost.join(copies, "file_md5sum", "left").select(
+        *FILE,
+        "file_md5sum",
+        "state",
+        F.coalesce("n_copies", F.lit(0)).cast("long").alias("n_copies"),
+        F.col("source.bucket").alias("source_bucket"),
+        F.col("source.file_name").alias("source_name"),
+    )

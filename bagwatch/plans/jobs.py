@@ -9,6 +9,7 @@ retried, and lineage stays short.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -72,17 +73,45 @@ def run_sweep(
     manifest_root: str,
     run_time: datetime,
     run_id: str,
+    bucket: str | None = None,
 ) -> RunResult:
-    """Scheduled sweep of every bag of every enabled bucket."""
-    objects = inventory.scan_objects(tables.raw_objects(), tables.bucket_settings())
+    """Scheduled sweep of every bag of every enabled bucket, or of one ``bucket``."""
+    settings = tables.bucket_settings()
+    if bucket is not None:
+        settings = settings.where(F.col("bucket") == bucket)
+    objects = inventory.scan_objects(tables.raw_objects(), settings)
     return snapshot_bags(objects, tables.contents(), ledger_path, manifest_root, run_time, run_id)
 
 
+def sweep_each_bucket(
+    spark: SparkSession,
+    tables: ArchiveTables,
+    ledger_path: str,
+    manifest_root: str,
+    run_time: datetime,
+    run_id: str,
+) -> None:
+    """Sweep every enabled bucket by a writer of its own, all at once, into one ledger.
+
+    Bucket ``b`` is the run ``<run_id>-b``.  If a writer fails, the others still
+    finish, then its error is raised; running it again replaces only its run.
+    """
+    enabled = tables.bucket_settings().where("enabled").select("bucket").distinct()
+    buckets = [r.bucket for r in enabled.collect()]  # one row per deployment
+
+    def sweep(bucket: str) -> None:
+        run_sweep(spark, tables, ledger_path, manifest_root, run_time, f"{run_id}-{bucket}", bucket)
+
+    with ThreadPoolExecutor(max(1, len(buckets))) as writers:
+        for done in [writers.submit(sweep, bucket) for bucket in buckets]:
+            done.result()
+
+
 def routed_bags(notifications: DataFrame, raw_objects: DataFrame) -> DataFrame:
     """Distinct bags that a batch of notifications asks to re-check."""
     events = notes.drop_manifest_events(notes.decode_notifications(notifications))
     known = inventory.discover_bags(raw_objects)
-    return notes.route_notifications(events, known).select("bucket", "bag").distinct()
+    return notes.requested_bags(events, known)
 
 
 def replay_notifications(
@@ -100,6 +129,22 @@ def replay_notifications(
     return snapshot_bags(objects, contents, ledger_path, manifest_root, run_time, run_id, bags)
 
 
+def refresh_manifests(
+    notifications: DataFrame, raw_objects: DataFrame, contents: DataFrame, manifest_root: str
+) -> tuple[DataFrame, DataFrame]:
+    """Rewrite the manifest of every bag that notifications touch.
+
+    A bag whose payload is gone gets an empty file.  Returns the files written
+    and the bags that keep their old file because an object lacks an MD5.
+    """
+    bags = materialize(routed_bags(notifications, raw_objects), "routed")
+    objects = inventory.normalize_checksums(raw_objects)
+    filled = materialize(snapshots.candidate_payload(objects, contents, bags), "payload")
+    plan = snapshots.decide(filled, RUN_TIME, bags)
+    written = manifests.write_manifests(plan.payload, manifest_root, plan.summary.where("n_records = 0"))
+    return materialize(written, "manifests"), plan.skipped
+
+
 def ledger_setup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open the ledger with its declared schema and register the SQL views."""
     records = ledger.open_ledger(spark, ArchiveTables(spark, tables_dir).path("fixity_records"))

@@ -71,7 +71,7 @@ def deletion_register(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes at each bag's most recent run."""
-    records = _ledger(spark, tables_dir)
+    records = history.recent_rows(_ledger(spark, tables_dir), runs=2)
     return reports.latest_changes(history.file_operations(records), records)
 
 
@@ -95,7 +95,23 @@ def pending_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the next run would record as changed (nothing is written)."""
     tables = ArchiveTables(spark, tables_dir)
     payload = inventory.bag_payload(inventory.normalize_checksums(tables.raw_objects()))
-    return reports.pending_changes(payload, history.current_manifest(tables.ledger()))
+    return reports.pending_changes(payload, _current(spark, tables_dir))
+
+
+def content_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which each file held the same content."""
+    return history.content_timeline(_ledger(spark, tables_dir))
+
+
+def manifest_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored manifest files that were edited, damaged or left behind by the ledger."""
+    return manifests.manifest_drift(ArchiveTables(spark, tables_dir).manifest_lines(), _current(spark, tables_dir))
+
+
+def restore_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lost and changed files, and where an identical copy is."""
+    objects = inventory.normalize_checksums(ArchiveTables(spark, tables_dir).raw_objects())
+    return reports.restore_plan(_current(spark, tables_dir), objects)
 
 
 def stale_bags(

@@ -78,6 +78,15 @@ NOTIFICATIONS = T.StructType(
 
 NOTIFICATION_COLUMNS = [f.name for f in NOTIFICATIONS.fields]
 
+# Lines of the manifest files stored in the bags.
+MANIFEST_LINES = T.StructType(
+    [
+        T.StructField("bucket", T.StringType()),
+        T.StructField("bag", T.StringType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 BUCKET_SETTINGS = T.StructType(
     [
         T.StructField("bucket", T.StringType()),

@@ -7,8 +7,8 @@ the run's partition.  Readers take the newest partition published for each
 run and read only those, so:
 
 * a run is invisible until its write has completed, on any store;
-* writers never share a catalogue file, so runs written side by side, by a
-  sweep and a change stream for example, are all kept;
+* writers share neither a catalogue file nor a folder, so runs written at the
+  same time, by a sweep and a change stream for example, are all kept;
 * retrying a run publishes a new partition for it, which replaces its earlier
   attempt instead of duplicating it;
 * compaction publishes all its partitions in one file, which also names those
@@ -185,7 +185,11 @@ def append_run(records: DataFrame, path: str, run_id: str) -> None:
 
 def _write_run(records: DataFrame, path: str, run_id: str) -> None:
     partition = f"{run_id}{SEPARATOR}{uuid.uuid4().hex}"
-    _write_partitions(records.withColumn(RUN_ID, F.lit(partition)), path)
+    # Spark keeps unfinished files below the folder it writes to and clears them
+    # at the end, so each run is written to a folder of its own.
+    name = "".join(c if c.isalnum() or c in "@.-_" or ord(c) > 127 else f"%{ord(c):02X}" for c in partition)
+    rows = records.select(*schemas.LEDGER_COLUMNS).sortWithinPartitions("bucket", "bag", "file_name")
+    rows.write.parquet(f"{path.rstrip('/')}/{RUN_ID}={name}")
     _publish(path, {run_id: partition})
 
 

@@ -59,5 +59,8 @@ class ArchiveTables:
     def notifications(self) -> DataFrame:
         return read_notifications(self.spark, self.path("notifications"))
 
+    def manifest_lines(self) -> DataFrame:
+        return read_declared(self.spark, self.path("manifest_files"), schemas.MANIFEST_LINES)
+
     def bucket_settings(self) -> DataFrame:
         return read_bucket_settings(self.spark, self.path("fixity_buckets"))

@@ -107,7 +107,7 @@ def start_fixity_on_change(
     def handle(batch: DataFrame, batch_id: int) -> None:
         objects = materialize(inventory.normalize_checksums(read_objects()), "listing")
         known = inventory.discover_bags(objects)
-        bags = materialize(notes.route_notifications(batch, known).select("bucket", "bag").distinct(), "routed")
+        bags = materialize(notes.requested_bags(batch, known), "routed")
         if bags.isEmpty():
             return
         run_id = f"{run_prefix}-{_stream_id(checkpoint)}-{batch_id:09d}"

@@ -10,12 +10,14 @@ from pathlib import Path
 import duckdb
 
 
-def duck_rows(sql: str, tables_dir: str) -> list[tuple]:
+def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of a statement."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in sorted(Path(tables_dir).glob("*.parquet")):
         con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
+    result = con.execute(sql)
+    return [column[0] for column in result.description], result.fetchall()
 
 
 def _norm(value):
@@ -39,8 +41,9 @@ def spark_rows(df) -> list[tuple]:
 
 
 def assert_same(df, sql: str, tables_dir: str) -> None:
-    got = normalized(spark_rows(df))
-    want = normalized(duck_rows(sql, tables_dir))
+    columns, rows = duck_rows(sql, tables_dir)
+    assert df.columns == columns
+    got, want = normalized(spark_rows(df)), normalized(rows)
     missing = want - got
     extra = got - want
     assert not missing and not extra, (

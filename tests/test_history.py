@@ -73,3 +73,17 @@ def test_manifest_as_of(spark):
     records = ledger(spark, LIFE)
     as_of = history.manifest_as_of(records, t(2))
     assert {r.file_name.split("/")[-1] for r in as_of.collect()} == {"keep", "edit", "nohash", "only"}
+
+
+def test_content_timeline(spark):
+    records = ledger(spark, LIFE)
+    day = lambda n: n and t(n).replace(tzinfo=None)
+    periods = {(r.file_name.split("/")[-1], r.file_md5sum, r.valid_from, r.valid_to, r.n_runs) for r in history.content_timeline(records).collect() if r.bag == "x" and r.bucket == "b1"}
+    assert {
+        ("keep", "A", day(1), None, 3),
+        ("edit", "B", day(1), day(2), 1),
+        ("edit", "C", day(2), None, 2),
+        ("gone", "D", day(1), day(2), 1),
+        ("back", "E", day(1), day(2), 1),
+        ("back", "E", day(3), None, 1),
+    } <= periods

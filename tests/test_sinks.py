@@ -4,6 +4,7 @@ import contextlib
 import io
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -202,3 +203,26 @@ def test_manifests_of_awkward_bag_names_below_a_uri(spark, workdir):
     }
     for bag in [*bags, "gone"]:
         assert os.listdir(os.path.join(root, "b", bag)) == ["manifest-md5sum.txt"]
+
+
+def test_writers_at_work_at_the_same_time_keep_all_runs(spark, workdir):
+    path = os.path.join(workdir, "ledger")
+    ledger.open_ledger(spark, path)
+
+    def write(n):
+        ledger.append_run(build_ledger(spark, [("b", "x", f"x/data/{i}", "A", n) for i in range(50)]).repartition(4), path, f"r{n}")
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(write, range(12)))
+    assert ledger.read_ledger(spark, path).count() == 12 * 50
+    assert len(ledger.committed_runs(path)) == 12
+
+
+def test_refreshed_manifests(spark, workdir):
+    objects = listing(spark, [("b", "x/data/a"), ("b", "y/data/a", "broken"), ("b", "other/data/z")])
+    events = [(i, t(1), "b", f"projects/_/buckets/b/objects/{bag}/data/a", "object.delete", None) for i, bag in enumerate(["x", "y", "gone", "x"])]
+    notifications = spark.createDataFrame(events, schemas.NOTIFICATIONS)
+    root = os.path.join(workdir, "store")
+    written, kept = jobs.refresh_manifests(notifications, objects, spark.createDataFrame([], schemas.CONTENTS), root)
+    assert {(r.bag, r.n_bytes > 0) for r in written.collect()} == {("x", True), ("gone", False)}
+    assert [r.bag for r in kept.collect()] == ["y"]
