@@ -66,8 +66,12 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
         "shingle-sets",
     )
     alike = sets.where("shingles is not null").select("doc_id", "whole", "key1", "key2")
-    first = alike.groupBy("whole", "key1", "key2").agg(F.min("doc_id").alias("first_id"))
-    copies = stored(alike.join(first, ["whole", "key1", "key2"]).select("doc_id", "first_id"), "equal-sets")
+    equal = ["whole", "key1", "key2"]
+    first = alike.groupBy(*equal).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Only with the groups stored can Spark split the join where one group holds many of the documents.
+    first = stored(first, "first-of-equals")
+    copies = alike.join(first, equal, "left").select("doc_id", F.coalesce("first_id", "doc_id").alias("first_id"))
+    copies = stored(copies, "equal-sets")
     heads = copies.where("doc_id = first_id").select("doc_id")
     pairs = stored(_hub_pairs(sets.join(heads, "doc_id", "left_semi")), "hub-pairs")
     checked = stored(_check_pairs(pairs, sets, percent), "checked-pairs")
