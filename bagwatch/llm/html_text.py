@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]{0,65536}+"|'[^']{0,65536}+'|["'])*+)>""", re.S
 )
-HIDDEN = re.compile(
-    r"""(?:^|[\s"'])hidden(?=[\s/=]|$)|style\s*=\s*(?:"[^"]*?|'[^']*?|[^\s"']*?)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I
-)
-START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(-?\d{1,9})""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?""", re.A)
+READ = re.compile("hidden|style|start", re.I)  # names of the attributes that matter here
+HIDING = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
+START = re.compile(r"\s*(-?\d{1,9})")
 SPACE = re.compile(r"[ \t\n\f\r]+")
 
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}  # hold text, not tags
@@ -51,6 +51,14 @@ IMPLIED = {
 NOT_IN_HEAD = BLOCK - {"html", "body"}
 
 
+def attribute_values(attributes: str) -> dict[str, str]:
+    """Values by lower-case name; where a name is repeated, the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(attributes):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
+
+
 class Lines:
     """Lines of one flow of text: the page's, or a table cell's."""
 
@@ -109,7 +117,9 @@ class Page:
         if name in IMPLIED:
             self.close_within(*IMPLIED[name])
         last = self.open[-1] if self.open else None
-        unseen = bool(last and last.unseen) or name in UNSEEN or bool(attributes and HIDDEN.search(attributes))
+        values = attribute_values(attributes) if READ.search(attributes) else {}
+        hidden = "hidden" in values or bool(HIDING.search(values.get("style", "")))
+        unseen = bool(last and last.unseen) or name in UNSEEN or hidden
         if name in VOID:
             if not unseen and name in ("br", "hr"):
                 self.lines.end_line(always=name == "br")
@@ -136,7 +146,7 @@ class Page:
         elif name in ("ul", "menu", "ol", "blockquote", "dd"):
             self.lines.indent += 4 if name == "ol" else 2
             if name == "ol":
-                element.number = int(found[1]) if (found := START.search(attributes)) else 1
+                element.number = int(found[1]) if (found := START.match(values.get("start", ""))) else 1
         elif name == "li":
             around = next((e for e in reversed(self.open) if e.name in ("ul", "ol", "menu")), None)
             if around and around.number is not None:

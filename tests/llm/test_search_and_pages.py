@@ -32,6 +32,9 @@ def test_search_equals_scoring_everything(spread, dimensions):
         ("x<script>'</p>'</script><div style='display:none'>no</div><b hidden>no</b> y &amp; z", "x y & z"),
         ("<pre>a  b\n c</pre>", "a  b\n c"),
         ("</div><td>loose</p", "loose</p"),
+        ("<p title='the hidden gem'>a<p class=\"hidden md:block\">b<p style='overflow: hidden !important'>c", "a\n\nb\n\nc"),
+        ("<p title='style=display:none'>a<p style='backface-visibility:hidden'>b<ol title='a start=5'><li>c</ol>", "a\n\nb\n\n 1. c"),
+        ("a<b title=x HIDDEN>no</b><b class='y'hidden=''>no</b><b style=display:none>no</b><b style='top:0; Visibility : hidden'>no</b>", "a"),
     ],
 )
 def test_pages(source, text):
