@@ -35,6 +35,9 @@ def test_search_equals_scoring_everything(spread, dimensions):
         ("<p title='the hidden gem'>a<p class=\"hidden md:block\">b<p style='overflow: hidden !important'>c", "a\n\nb\n\nc"),
         ("<p title='style=display:none'>a<p style='backface-visibility:hidden'>b<ol title='a start=5'><li>c</ol>", "a\n\nb\n\n 1. c"),
         ("a<b title=x HIDDEN>no</b><b class='y'hidden=''>no</b><b style=display:none>no</b><b style='top:0; Visibility : hidden'>no</b>", "a"),
+        (f"<p>a<img alt='>' src=\"data:image/png;base64,{'A' * 200_000}\">b<p title=\"x\">c", "ab\n\nc"),
+        ("<p it's>a<p \"x>b<p title='>'>c", "a\n\nb\n\nc"),
+        ("<p title=\"x>a</p><p>b", "a\n\nb"),
     ],
 )
 def test_pages(source, text):
