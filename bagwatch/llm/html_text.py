@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 # A quote opens a value only after an equals sign; one that is never closed is part of an unquoted value.
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?)*+)>""",
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:\s++|/(?!>)|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?)*+)(/?)>""",
     re.S | re.A,
 )
 ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?""", re.A)
@@ -251,6 +251,9 @@ def render(source: str | None) -> str:
             page.end(name)
             continue
         page.start(name, tag[3])
+        if tag[4] and name not in VOID and page.count.get("svg"):  # only in drawings does a slash close an element
+            page.close()
+            continue
         if name in RAW:
             stop = closing.setdefault(name, re.compile(f"</{name}(?=[\\s/>])", re.I)).search(source, at)
             inner = source[at : stop.start() if stop else len(source)]

@@ -38,6 +38,8 @@ def test_search_equals_scoring_everything(spread, dimensions):
         (f"<p>a<img alt='>' src=\"data:image/png;base64,{'A' * 200_000}\">b<p title=\"x\">c", "ab\n\nc"),
         ("<p it's>a<p \"x>b<p title='>'>c", "a\n\nb\n\nc"),
         ("<p title=\"x>a</p><p>b", "a\n\nb"),
+        ("a<svg><style/><title/><path d='M0 0'/></svg>b<svg class='icon'/>c<p>d", "abc\n\nd"),
+        ("a<div/>b<b hidden/>no</b><a href=/x/>c</a>", "a\nbc"),
     ],
 )
 def test_pages(source, text):
