@@ -3,8 +3,8 @@
 Addresses and numbers are found by pattern.  Removing them is not enough if the
 words around them identify the same person: following information-theoretic
 sanitisation, the whole corpus tells how much a term reveals of each protected
-value.  With ``n_ct`` contexts of the value that hold the term, ``n_t``
-occurrences of the term anywhere and ``n_c`` of the value among all ``n`` words,
+value.  With ``n_ct`` occurrences of the value that have the term near them,
+``n_t`` of the term anywhere and ``n_c`` of the value among all ``n`` words,
 the term discloses ``log2(n * n_ct / (n_c * n_t))`` of the value's
 ``log2(n / n_c)`` bits.  Terms that disclose more than a set share of them are
 removed wherever they stand.
@@ -120,14 +120,14 @@ def _find(rows: DataFrame, context: int) -> DataFrame:
 
 
 def _disclosing_terms(rows: DataFrame, found: DataFrame, support: int, share: float) -> DataFrame:
-    contexts = found.where("valid").select("value", "context").distinct()
+    contexts = found.where("valid").groupBy("value", "context").agg(F.count("*").alias("copies"))
     values = found.where("valid").groupBy("value").agg(F.count("*").alias("n_c"))
     together = (
-        contexts.select("value", F.explode(F.array_distinct(F.split(F.lower("context"), NOT_LETTER))).alias("term"))
+        contexts.select("value", "copies", F.explode(F.array_distinct(F.split(F.lower("context"), NOT_LETTER))).alias("term"))
         .where("length(term) > 2")
         .groupBy("value", "term")
-        .agg(F.count("*").alias("n_ct"))
-        .where(F.col("n_ct") >= support)
+        .agg(F.count("*").alias("contexts"), F.sum("copies").alias("n_ct"))
+        .where(F.col("contexts") >= support)
     )
     counts = (
         rows.select(F.explode(F.split(F.lower("text"), NOT_LETTER)).alias("term"))
