@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bagwatch.llm.tables import stored
+from bagwatch.llm.tables import numbered, stored
 from bagwatch.llm.text_columns import find_matches, match_ends, replace_matches
 
 LOCAL, HOST = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
@@ -87,11 +87,6 @@ def private_spans(documents: DataFrame, context: int = 100, support: int = 3, sh
     return placed.select("row", "doc_id", "kind", (F.col("end") - F.col("size")).alias("start"), "end"), inside
 
 
-def numbered(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``row``, a number of each row that is the same whenever the same files are read."""
-    return documents.withColumn("row", F.monotonically_increasing_id())
-
-
 def term_pattern(terms: Column) -> Column:
     """A pattern for whole words of ``terms`` in any case; terms are letters only."""
     return F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(terms, "|"), F.lit(r")(?!\p{L})"))
@@ -151,7 +146,7 @@ def sanitise(documents: DataFrame) -> DataFrame:
     """``documents`` with personal data in ``text`` replaced by its kind in angle brackets.
 
     Disclosing terms become ``<TERM>``.  All other columns and rows stay, null
-    texts included; ``documents`` must be a stored table.
+    texts included.
     """
     rows = numbered(documents)
     _, terms = private_spans(rows)

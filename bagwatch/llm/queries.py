@@ -9,9 +9,9 @@ from bagwatch.llm.conversations import format_conversations, read_loss, read_tur
 from bagwatch.llm.html_text import render_pages
 from bagwatch.llm.licenses import license_report
 from bagwatch.llm.mixing import mix_sources
-from bagwatch.llm.private_data import KINDS, numbered, private_spans
+from bagwatch.llm.private_data import KINDS, private_spans
 from bagwatch.llm.shingle_join import near_duplicates
-from bagwatch.llm.tables import read_table
+from bagwatch.llm.tables import numbered, read_table
 from bagwatch.llm.threshold_search import top_inner_products
 from bagwatch.llm.token_packing import pack_documents
 from bagwatch.llm.toxicity import learn_toxicity, score_toxicity

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bagwatch.sources.storage import shared_scratch_root
 
@@ -27,3 +28,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(target)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """``df`` with ``row``, a number of its own for each row.
+
+    Numbers depend on how files are split among tasks, which can change from
+    job to job, so the numbered rows are stored and every later step reads them.
+    """
+    return stored(df.withColumn("row", F.monotonically_increasing_id()), "numbered")
