@@ -31,7 +31,7 @@ SPAN = 1 << 18  # bytes looked up at a time
 MAX_FEATURES = 2000
 MIN_SURPRISE = 12  # nats by which toxic texts hold a run more often than chance has it; a million runs are tried
 MIN_LIFT = 0.4
-MAX_ALIKE = 25  # more runs than this in exactly the same texts are a copied passage and not a word
+MAX_ALIKE = 25  # more runs than this in exactly the same texts are a passage and not a word; one of them stands for it
 
 _fold = np.arange(256, dtype=np.uint64)
 _fold[65:91] += 32
@@ -102,9 +102,9 @@ def fit_toxicity(toxic: pa.Array, unlabelled: pa.Array, prior: float, steps: int
     # A run that only toxic texts hold is 1 / prior times as common among them; weak hints are left out.
     surprise[held[0] * prior < MIN_LIFT * expected] = 0
     able = np.flatnonzero(surprise > MIN_SURPRISE)
-    _, at, alike = np.unique(holders[able].round(9), return_inverse=True, return_counts=True)
-    able = able[alike[at] <= MAX_ALIKE]
-    best = able[np.argsort(-surprise[able], kind="stable")][:MAX_FEATURES]
+    able = able[np.argsort(-surprise[able], kind="stable")]
+    _, first, at, alike = np.unique(holders[able].round(9), return_index=True, return_inverse=True, return_counts=True)
+    best = able[(alike[at] <= MAX_ALIKE) | (first[at] == np.arange(len(able)))][:MAX_FEATURES]
     lookup = np.zeros(1 << BITS, np.int16)
     lookup[best] = np.arange(1, len(best) + 1)
     x = []

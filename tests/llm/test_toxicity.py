@@ -22,3 +22,12 @@ def test_held_out_texts():
 def test_nothing_to_learn_from():
     model = fit_toxicity(pa.array([], pa.string()), pa.array(["a"]), prior=0.1)
     assert model.score(pa.array(["b"]))[0] < 0.3
+
+
+def test_phrase_longer_than_a_word():
+    rng = random.Random(2)
+    phrase = "zorbly quiggnax vumptious frobdwick yeltzmaph"
+    text = lambda bad: " ".join([f"word{rng.randrange(300)}" for _ in range(80)] + [phrase] * bad)
+    model = fit_toxicity(pa.array([text(True) for _ in range(150)]), pa.array([text(i % 10 == 0) for i in range(1000)]), prior=0.1)
+    assert (model.score(pa.array([text(True) for _ in range(50)])) >= 0.3).all()
+    assert (model.score(pa.array([text(False) for _ in range(50)])) < 0.3).all()
