@@ -21,7 +21,7 @@ LEVEL_BITS = 12
 LEVELS = 3
 
 
-def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: int = 2) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: int = 2, keep: Sequence[str] = ()) -> DataFrame:
     """How often each document enters a mix of ``share`` times all words.
 
     ``documents(doc_id, text, source)``; sources in code point order, null
@@ -30,11 +30,11 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     weight.  Returns ``doc_id``, ``source``, ``size`` (words; null text: 0),
     ``source_size``, ``target`` (words wanted from the source), ``copies`` and
     ``taken`` (``copies * size``), a row for every row given.  Rows that repeat
-    an id are chosen together.  There is one row per source in the planning
+    an id are chosen together.  Columns named in ``keep`` come last.  There is one row per source in the planning
     steps, the rest stays spread out.
     """
     sizes = stored(
-        documents.select("doc_id", "source", word_count(F.col("text")).alias("size")).withColumn(
+        documents.select("doc_id", "source", *keep, word_count(F.col("text")).alias("size")).withColumn(
             "hash", F.xxhash64("doc_id", F.lit("mix"))
         ),
         "sizes",
@@ -49,7 +49,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
         "source_size",
         "target",
         F.least(F.col("whole") + (place < F.col("threshold")).cast("long"), F.lit(most)).alias("copies"),
-    ).withColumn("taken", F.col("copies") * F.col("size"))
+        *keep,
+    ).select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *keep)
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: int) -> DataFrame:

@@ -136,15 +136,16 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_toxic: int = 300
     ``documents(doc_id, text)`` are the texts to learn from and
     ``labels(doc_id, toxic)`` their confirmed labels, of which only the toxic
     texts and the share of toxic ones are used.  Null ids and labels are passed
-    over.
+    over, and of rows that share an id one text is used.
     """
     known = labels.where("toxic is not null and doc_id is not null").join(documents.select("doc_id"), "doc_id", "left_semi")
     share = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     order = F.xxhash64("doc_id")
     toxic = known.where("toxic = 1").select("doc_id").distinct().orderBy(order, "doc_id").limit(max_toxic)
-    others = documents.where("doc_id is not null").select("doc_id").orderBy(order, "doc_id").limit(max_unlabelled)
+    others = documents.where("doc_id is not null").select("doc_id").distinct().orderBy(order, "doc_id").limit(max_unlabelled)
     picked = toxic.withColumn("side", F.lit(1)).union(others.withColumn("side", F.lit(0)))
-    rows = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("side", "text").toArrow()
+    texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("side", "doc_id").agg(F.min("text").alias("text"))
+    rows = texts.select("side", "text").toArrow()
     sides = [rows.filter(pa.compute.equal(rows["side"], s))["text"].combine_chunks() for s in (1, 0)]
     return fit_toxicity(*(s if isinstance(s, pa.Array) else pa.array([], pa.string()) for s in sides), prior=min(max(share, 1e-3), 0.9))
 

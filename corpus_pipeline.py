@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from bagwatch.llm.mixing import mix_sources
 from bagwatch.llm.private_data import sanitise
 from bagwatch.llm.shingle_join import near_duplicates
-from bagwatch.llm.tables import read_table, stored
+from bagwatch.llm.tables import numbered, read_table, stored
 from bagwatch.llm.token_packing import pack_documents
 from bagwatch.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -26,9 +26,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group that shares 80% of its five-word shingles."""
-    repeats = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document, the one with the smallest id, of each group that shares 80% of its five-word shingles.
+
+    Rows are compared by number, so those without an id or with the same id are documents of their own.
+    """
+    rows = numbered(docs)
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).where("component_id <> doc_id")
+    found = stored(found.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")), "repeats")
+    groups = found.union(found.select(F.col("group").alias("row"), "group").distinct())
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = groups.join(rows.select("row", "doc_id"), "row").groupBy("group").agg(F.min_by("row", order).alias("row"))
+    repeats = groups.select("row").join(first, "row", "left_anti")
+    return rows.join(repeats, "row", "left_anti").select(*docs.columns)
 
 
 def remove_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +47,9 @@ def remove_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that every source supplies its share of the words."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-    return docs.join(copies, "doc_id").select(*docs.columns)
+    rows = numbered(docs)
+    copies = mix_sources(rows, keep=["row"]).where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    return rows.join(copies, "row").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
