@@ -9,6 +9,7 @@ from bagwatch.llm.conversations import format_conversations, read_loss, read_tur
 from bagwatch.llm.html_text import render_pages
 from bagwatch.llm.licenses import license_report
 from bagwatch.llm.mixing import mix_sources
+from bagwatch.llm.piece_tokens import encode_texts
 from bagwatch.llm.private_data import KINDS, private_spans
 from bagwatch.llm.shingle_join import near_duplicates
 from bagwatch.llm.tables import numbered, read_table
@@ -110,3 +111,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every page."""
     return render_pages(read_table(spark, folder, "pages"))
+
+
+def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of the SentencePiece ids of every document, and digest of the text they decode to."""
+    encoded = encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
