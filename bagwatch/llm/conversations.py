@@ -31,14 +31,24 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def _keyed(messages: DataFrame) -> DataFrame:
+    """``messages`` with ``tree`` inside a structure, so that messages without a tree also match in joins."""
+    return messages.withColumn("tree", F.struct(F.col("tree").alias("name")))
+
+
 def reply_paths(messages: DataFrame, best: int = 1) -> DataFrame:
     """``tree``, ``path`` (its leaf), ``path_rank``, ``depth`` (0 for the leaf) and ``id`` for the ``best`` paths of each tree.
 
     ``messages(tree, id, parent, score)``; ids are unique within a tree.  A
     parent that is null or unknown makes a root.  Paths rank by their mean score
     (null: 0), ties by the smaller leaf.  Messages that answer each other in a
-    circle have no root and belong to no path.
+    circle have no root and belong to no path, like those without an id.  A null
+    tree is a tree of its own.
     """
+    return _paths(_keyed(messages), best).withColumn("tree", F.col("tree.name"))
+
+
+def _paths(messages: DataFrame, best: int) -> DataFrame:
     nodes = messages.select("tree", "id", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
     known = nodes.select("tree", F.col("id").alias("parent"))
     jumps = [stored(nodes.join(known, ["tree", "parent"]).select("tree", "id", F.col("parent").alias("to")), "jumps")]
@@ -69,8 +79,9 @@ def format_conversations(messages: DataFrame, best: int = 1) -> DataFrame:
     ``messages`` also has ``role`` and ``text`` (null: empty).  ``loss_spans``
     are start and end, in code points of ``formatted``, of each assistant's
     text.  A message shared by several paths is in the loss of the best only.
+    A null tree is a tree of its own.
     """
-    messages = stored(messages, "messages")
+    messages = stored(_keyed(messages), "messages")
     head = F.concat(F.lit(START), F.replace(escape(F.coalesce("role", F.lit(""))), F.lit("\n"), F.lit("\\\n")), F.lit("\n"))
     turns = messages.select(
         "tree", "id", F.col("role") == "assistant", head, F.concat(escape(F.coalesce("text", F.lit(""))), F.lit(END), F.lit("\n"))
@@ -78,7 +89,7 @@ def format_conversations(messages: DataFrame, best: int = 1) -> DataFrame:
     so_far = Window.partitionBy("tree", "path").orderBy(F.desc("depth"))
     first_use = F.col("path_rank") == F.min("path_rank").over(Window.partitionBy("tree", "id"))
     placed = (
-        reply_paths(messages, best)
+        _paths(messages, best)
         .join(turns, ["tree", "id"])
         .withColumn("first_use", first_use)
         .withColumn("end", F.sum((F.length("head") + F.length("body")).cast("long")).over(so_far))
@@ -91,7 +102,7 @@ def format_conversations(messages: DataFrame, best: int = 1) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("end", F.concat("head", "body").alias("turn")))).alias("turns"),
             F.sort_array(F.collect_list(F.when(F.col("learnt") & F.col("first_use"), span))).alias("loss_spans"),
         )
-        .select("tree", "path", F.array_join("turns.turn", "").alias("formatted"), "loss_spans")
+        .select(F.col("tree.name").alias("tree"), "path", F.array_join("turns.turn", "").alias("formatted"), "loss_spans")
     )
 
 
