@@ -3,18 +3,17 @@
 A text is first normalised with the model's compiled character map: at each
 position the longest entry that matches is replaced.  Each replacement is noted
 with the place it came from, so that any offset in the normalised text leads
-back to a byte of the original.  The normalised text then falls into units, cut
-where no piece of the vocabulary could join the two sides.  Units are encoded by
-the SentencePiece library, repeated ones once, which gives exactly the ids of
-the whole text.  Memory per text is bounded by its longest unit, for which the
-library takes some 300 bytes a letter.
+back to a byte of the original.  The normalised text is then cut where no piece
+of the vocabulary could join the two sides, and the parts are encoded by the
+SentencePiece library, which gives exactly the ids of the whole text.  The
+library takes some 300 bytes a letter for its longest part; only a run of letters
+that all meet in some piece, without a blank, stays one part however long it is.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +23,8 @@ from pyspark.sql import DataFrame
 from bagwatch.llm.words import slices
 
 MARK = "▁"  # stands for a blank in the vocabulary
-CACHED_UNITS = 500_000
-LONG_UNIT = 1000
-SPAN = 1 << 20  # characters split into units at a time
+PART = 1000  # characters after which a text is cut at the next blank
+LONG_PART = 20_000
 
 ENCODED = "ids array<int>, starts array<int>, ends array<int>, decoded string"
 
@@ -118,11 +116,10 @@ class Normaliser:
         return marks[mark, 1] + (offsets - marks[mark, 0]) * marks[mark, 2]
 
 
-class PieceEncoder(dict):
-    """Units of text and their packed ids and piece sizes, computed on first use."""
+class PieceEncoder:
+    """A SentencePiece model that takes texts normalised here."""
 
     def __init__(self, model: bytes):
-        super().__init__()
         from sentencepiece import SentencePieceProcessor
         from sentencepiece import sentencepiece_model_pb2 as messages
 
@@ -139,45 +136,31 @@ class PieceEncoder(dict):
         self.end = definition.trainer_spec.eos_id
         self.is_byte = [p.type == symbols.BYTE for p in definition.pieces]
         self.unknown = next(i for i, p in enumerate(definition.pieces) if p.type == symbols.UNKNOWN)
-        self.widths = [1 if byte else len(p.piece.replace(MARK, " ").encode()) for p, byte in zip(definition.pieces, self.is_byte)]
+        self.widths = np.array([1 if byte else len(p.piece.replace(MARK, " ").encode()) for p, byte in zip(definition.pieces, self.is_byte)])
         words = [p.piece for p in definition.pieces if p.type == symbols.NORMAL]
         self.joined = {a + b for word in words for a, b in zip(word, word[1:])}
-        # Where no piece holds a blank after another character, a blank always begins a unit.
-        blank_first = not any(b == MARK != a for a, b in self.joined) and MARK in words
-        self.units = re.compile(f"[ {MARK}]*[^ {MARK}]+|[ {MARK}]+" if blank_first else r"(?s).+")
+        # Blanks begin a part if they are pieces themselves and never follow another character within one.
+        blank_first = MARK in words and not any(b == MARK != a for a, b in self.joined)
         self.begins = re.compile(f"(?<=[^ {MARK}])[ {MARK}]" if blank_first else r"(?!)")
 
-    def __missing__(self, unit: str) -> tuple[bytes, bytes]:
-        if len(unit) > LONG_UNIT:
-            return self._long(unit)
-        ids = self.pieces.encode(unit)
-        widths = self._walk(unit, ids) if MARK in unit or self.unknown in ids else [self.widths[i] for i in ids]
-        found = array("i", ids).tobytes(), array("i", widths).tobytes()
-        if len(unit) < 64:
-            if len(self) >= CACHED_UNITS:
-                self.clear()
-            self[unit] = found
-        return found
-
-    def _long(self, unit: str) -> tuple[bytes, bytes]:
-        """A unit without blanks, cut where the characters on both sides never meet within a piece."""
-        text = unit.replace(" ", MARK)
-        known = self.joined
-        cuts = [0, *(i for i, pair in enumerate(zip(text, text[1:]), 1) if pair[0] + pair[1] not in known), len(text)]
-        ids, widths = [], []
-        for a, b in zip(cuts, cuts[1:]):
-            found = self.pieces.encode(unit[a:b])
-            ids += found
-            widths += self._walk(unit[a:b], found)
-        return array("i", ids).tobytes(), array("i", widths).tobytes()
-
-    def _walk(self, unit: str, ids: list[int]) -> list[int]:
-        """Bytes of ``unit`` behind each id, where the vocabulary alone does not tell."""
-        if MARK not in unit and self.unknown not in ids:
-            return [self.widths[i] for i in ids]
-        surfaces = self.pieces.encode(unit, out_type=str)
-        raw, at, widths = unit.encode(), 0, []
-        for i, surface in zip(ids, surfaces):
+    def parts(self, text: str) -> Iterator[str]:
+        """A normalised text in parts that no piece can join."""
+        at = 0
+        while at < len(text):
+            found = self.begins.search(text, at + PART)
+            stop = found.start() if found else len(text)
+            part, at = text[at:stop], stop
+            if len(part) <= LONG_PART:
+                yield part
+                continue
+            shown = part.replace(" ", MARK)
+            cuts = [0, *(i for i in range(1, len(part)) if shown[i - 1 : i + 1] not in self.joined and shown[i] != shown[i - 1]), len(part)]
+            yield from (part[a:b] for a, b in zip(cuts, cuts[1:]))
+
+    def _walk(self, part: str, ids: list[int]) -> list[int]:
+        """Bytes of ``part`` behind each of its ids, where the vocabulary alone does not tell."""
+        raw, at, widths = part.encode(), 0, []
+        for i, surface in zip(ids, self.pieces.encode(part, out_type=str)):
             start = at
             if self.is_byte[i]:
                 at += 1
@@ -194,21 +177,18 @@ class PieceEncoder(dict):
         spans all that they replaced; a blank put in front has no bytes.
         """
         text, marks = self.normalise(text)
-        ids, widths, at = [], [], 0
-        while at < len(text):
-            stop = self.begins.search(text, at + SPAN)
-            stop = stop.start() if stop else len(text)
-            found = [self[unit] for unit in self.units.findall(text, at, stop)]
-            ids.append(b"".join([i for i, _ in found]))
-            widths.append(b"".join([w for _, w in found]))
-            at = stop
-        ids = np.frombuffer(b"".join(ids) + array("i", [self.end]).tobytes(), np.int32)
-        ends = np.cumsum(np.frombuffer(b"".join(widths) + bytes(4), np.int32), dtype=np.int64)
-        bounds = self.normalise.source_bytes(np.concatenate([[0], ends]), marks)
-        return ids, bounds[:-1].astype(np.int32), bounds[1:].astype(np.int32)
-
-
-_loaded: dict[bytes, PieceEncoder] = {}  # a worker keeps the model and its units from task to task
+        parts = list(self.parts(text))
+        found = self.pieces.encode(parts, num_threads=1) if parts else []
+        ids = np.concatenate([np.zeros(0, np.int32), *(np.array(part, np.int32) for part in found)])
+        if MARK in text or (ids == self.unknown).any():
+            widths = [width for part, held in zip(parts, found) for width in self._walk(part, held)]
+        else:
+            widths = self.widths[ids]
+        bounds = self.normalise.source_bytes(np.append(0, np.cumsum(widths)).astype(np.int64), marks).astype(np.int32)
+        return np.append(ids, np.int32(self.end)), np.append(bounds[:-1], bounds[-1]), np.append(bounds[1:], bounds[-1])
+
+
+_loaded: dict[bytes, PieceEncoder] = {}  # a worker keeps the model from task to task
 
 
 def encode_texts(documents: DataFrame, model_file: str | None = None, text: str = "text") -> DataFrame:

@@ -10,7 +10,7 @@ from bagwatch.llm.piece_tokens import PieceEncoder, encode_texts, read_character
 # Texts made up for these tests, odd spacing and rare characters on purpose.
 TEXTS = [
     "", " ", "   a  b ", "▁", "a▁b ▁ c", "\x00\n\t", "日本語 の ﬁ x", "🙂🙂 a🙂", "<s></s><unk> <0x0A>", "　ａ　①² é é ",
-    "a" * 5000, "x" * 1001 + "日" * 1200 + "▁ " * 600, "word " * 3000,
+    "a" * 5000, "x" * 1001 + "日" * 1200 + "▁ " * 600, "word " * 3000, "日本の語éxx🙂🙂" * 3000,
 ]
 
 
