@@ -27,8 +27,7 @@ def license_texts(documents: DataFrame) -> DataFrame:
     keywords = sorted({"licen" if "licen" in rule[2] and not rule[2].startswith("(?:the )?un") else rule[1] for rule in BASE + license_rules()})
     needed = [k for k in keywords if not any(other != k and k.startswith(other) for other in keywords)]
     gate = "(?i)(?<![0-9a-z])(?:" + "|".join(k.replace(" ", f"{SEPARATOR}++") for k in needed) + ")"
-    letters = F.regexp_replace("text", f"{SEPARATOR}*+{LETTER}++", "x")
-    count = F.length(letters) - F.when(letters.endswith("x") | (letters == ""), 0).otherwise(F.length(F.regexp_extract(letters, f"{SEPARATOR}++$", 0)))
+    count = F.regexp_count("text", F.lit(f"{LETTER}++"))
     words = F.concat(F.lit(" "), F.regexp_replace(F.translate("text", UPPER, LOWER), f"{SEPARATOR}++", " "), F.lit(" "))
     return documents.select(
         F.monotonically_increasing_id().alias("row"),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bagwatch.llm.tables import stored
@@ -21,7 +21,7 @@ LEVEL_BITS = 12
 LEVELS = 3
 
 
-def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: int = 2, keep: Sequence[str] = ()) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: int = 2) -> DataFrame:
     """How often each document enters a mix of ``share`` times all words.
 
     ``documents(doc_id, text, source)``; sources in code point order, null
@@ -30,27 +30,46 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     weight.  Returns ``doc_id``, ``source``, ``size`` (words; null text: 0),
     ``source_size``, ``target`` (words wanted from the source), ``copies`` and
     ``taken`` (``copies * size``), a row for every row given.  Rows that repeat
-    an id are chosen together.  Columns named in ``keep`` come last.  There is one row per source in the planning
+    an id are chosen together.  There is one row per source in the planning
     steps, the rest stays spread out.
     """
-    sizes = stored(
-        documents.select("doc_id", "source", *keep, word_count(F.col("text")).alias("size")).withColumn(
-            "hash", F.xxhash64("doc_id", F.lit("mix"))
-        ),
-        "sizes",
+    sizes = _sizes(documents)
+    return (
+        _with_copies(sizes, plan_mix(sizes, weights, share, most), most)
+        .withColumn("taken", F.col("copies") * F.col("size"))
+        .select("doc_id", "source", "size", "source_size", "target", "copies", "taken")
     )
-    plan = stored(_thresholds(sizes, source_targets(sizes, weights, share, most)), "mix-plan")
-    chosen = sizes.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+
+
+def mixed_documents(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: int = 2) -> DataFrame:
+    """``documents``, each row as often as ``mix_sources`` takes it.
+
+    Only the small plan is joined to the documents, so texts are not shuffled.
+    """
+    plan = plan_mix(_sizes(documents), weights, share, most)
+    given = documents.select("source", _hash().alias("hash"), F.struct("*").alias("given"))
+    taken = _with_copies(given, plan, most).where("copies > 0")
+    return taken.select("given", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("given.*")
+
+
+def plan_mix(sizes: DataFrame, weights: Sequence[float], share: float, most: int) -> DataFrame:
+    """Per source its sizes, how many copies all its documents get, and the hash below which they get one more."""
+    return stored(_thresholds(sizes, source_targets(sizes, weights, share, most)), "mix-plan")
+
+
+def _hash() -> Column:
+    return F.xxhash64("doc_id", F.lit("mix"))
+
+
+def _sizes(documents: DataFrame) -> DataFrame:
+    return stored(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), _hash().alias("hash")), "sizes")
+
+
+def _with_copies(rows: DataFrame, plan: DataFrame, most: int) -> DataFrame:
+    """``rows(source, hash)`` with their source's plan and ``copies``."""
     place = F.shiftrightunsigned("hash", 64 - LEVEL_BITS * LEVELS)
-    return chosen.select(
-        "doc_id",
-        F.col("d.source").alias("source"),
-        "size",
-        "source_size",
-        "target",
-        F.least(F.col("whole") + (place < F.col("threshold")).cast("long"), F.lit(most)).alias("copies"),
-        *keep,
-    ).select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *keep)
+    copies = F.least(F.col("whole") + (place < F.col("threshold")).cast("long"), F.lit(most))
+    return rows.join(plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).withColumn("copies", copies)
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most: int) -> DataFrame:

@@ -149,9 +149,10 @@ def sanitise(documents: DataFrame) -> DataFrame:
     texts included.
     """
     rows = numbered(documents)
-    _, terms = private_spans(rows)
-    joined = rows.join(terms, "row", "left")
+    _, terms = private_spans(rows.select("row", "given.doc_id", "given.text"))
+    joined = rows.join(terms, "row", "left").withColumn("text", F.col("given.text"))
     for kind, pattern in PATTERNS.items():
         joined = replace_matches(joined, pattern, VALID[kind], f"<{kind.upper()}>")
     general = F.regexp_replace("text", term_pattern(F.col("terms")), F.lit("<TERM>"))
-    return joined.withColumn("text", F.when(F.col("terms").isNull(), F.col("text")).otherwise(general)).select(*documents.columns)
+    text = F.when(F.col("terms").isNull(), F.col("text")).otherwise(general).alias("text")
+    return joined.select(*(text if c == "text" else F.col("given")[c].alias(c) for c in documents.columns))

@@ -46,7 +46,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: personal data by kind, a digest of where it stands, and all spans to remove."""
-    documents = numbered(read_table(spark, folder, "documents").select("doc_id", "text"))
+    documents = numbered(read_table(spark, folder, "documents")).select("row", "given.doc_id", "given.text")
     spans, _ = private_spans(documents)
     kinds = [*KINDS, "term"]
     order = F.array_position(F.array(*map(F.lit, kinds)), F.col("kind"))

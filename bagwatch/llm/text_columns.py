@@ -7,18 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]"
 
 
 def word_count(text: Column) -> Column:
-    """Number of words between blanks; 0 for null.
-
-    Each word with the blanks before it becomes one letter, which needs no
-    array of all words.
-    """
-    letters = F.regexp_replace(text, f"{BLANK}*+{WORD}++", "x")
-    return F.coalesce(F.length(F.regexp_replace(letters, f"{BLANK}++$", "")), F.lit(0)).cast("long")
+    """Number of words between blanks; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(f"{WORD}++")), F.lit(0)).cast("long")
 
 
 def find_matches(rows: DataFrame, pattern: Column) -> DataFrame:

@@ -8,7 +8,7 @@ def test_terms_of_copied_documents(spark):
     contexts = [f"{word} grumblefex wrote from kim@mail.example about {word}" for word in ("rivers", "bridges", "gardens")]
     texts = contexts * 10 + ["many people wrote from rivers about bridges and gardens"] * 200
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    _, terms = private_spans(numbered(documents))
+    _, terms = private_spans(numbered(documents).select("row", "given.*"))
     assert {t for row in terms.collect() for t in row.terms} == {"grumblefex"}
     cleaned = [r.text for r in sanitise(documents).collect()]
     assert cleaned.count("rivers <TERM> wrote from <EMAIL> about rivers") == 10
@@ -21,7 +21,7 @@ def test_row_numbers_stay_when_files_are_split_anew(spark, workdir):
     for size in ("128m", "20k"):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
         try:
-            found.append({r.doc_id: r.row for r in rows.select("doc_id", "row").collect()})
+            found.append({r.doc_id: r.row for r in rows.select("given.doc_id", "row").collect()})
         finally:
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert found[0] == found[1] and len(set(found[0].values())) == 2000
