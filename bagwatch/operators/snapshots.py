@@ -29,15 +29,36 @@ def snapshot_records(payload: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
+FILTER_BITS = 1 << 24  # 512 bitmaps of 4 KB: 2 MB, however many keys there are
+
+
+def may_match(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` without most of those whose ``keys`` are not in ``wanted``.
+
+    A bitmap marks the hashes of all wanted keys.  It has a fixed size, so it is
+    sent to every task and ``rows`` stay where they are.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS)) + 1
+    marks = (
+        wanted.select(place.alias("place"))
+        .groupBy(F.bitmap_bucket_number("place").alias("marked_bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("marks"))
+    )
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("marks", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = rows.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("marked_bucket"))
+    return marked.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def fill_missing_md5(payload: DataFrame, contents: DataFrame) -> DataFrame:
     """Payload with MD5s the listing lacks computed from stored bytes.
 
-    Only objects without an MD5 (composite uploads, undecodable digests) are
-    joined.  Stored bytes are hashed where they are read, so that digests and
-    never the bytes are shuffled.
+    Only objects without an MD5 (composite uploads, undecodable digests) have
+    their bytes hashed, where they are read, so that digests and never the bytes
+    are shuffled.
     """
     lacking = payload.where(F.col("md5sum").isNull())
-    computed = contents.select(*OBJECT, md5_hex(F.col("content")).alias("computed_md5sum")).distinct()
+    computed = may_match(contents, lacking, OBJECT).select(*OBJECT, md5_hex(F.col("content")).alias("computed_md5sum")).distinct()
     filled = lacking.join(computed, OBJECT, "left").select(
         *[F.col(c) for c in payload.columns if c != "md5sum"],
         F.col("computed_md5sum").alias("md5sum"),

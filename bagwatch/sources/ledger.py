@@ -14,8 +14,10 @@ run and read only those, so:
 * compaction publishes all its partitions in one file, which also names those
   they replace, so the ledger changes at once and keeps runs added meanwhile.
 
-Superseded partitions stay on disk, unread.  A run must not be retried while
-a compaction that covers it is going on.  A plain Parquet folder without a
+From time to time a writer merges older catalogue files into one, so opening the
+ledger reads the latest merged file and the few after it.  Superseded partitions
+stay on disk, unread, until ``remove_stale`` deletes them.  A run must not be
+retried while a compaction that covers it is going on.  A plain Parquet folder without a
 catalogue (for example an export of an older ledger) is read as it is; the
 first append copies its rows into the run ``imported``.
 """
@@ -27,6 +29,9 @@ import re
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
+from datetime import timedelta
+from urllib.parse import unquote
 
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -40,44 +45,137 @@ from bagwatch.sources import storage
 RUN_ID = "run_id"
 CATALOGUE = "_runs"
 SEPARATOR = "@"
+MERGED = ".merged.json"
+MERGE_AFTER = 50  # catalogue files that are read one by one before a writer merges them
+SETTLED = timedelta(minutes=10)  # much longer than it takes to publish a run
 
 IMPORTED = "imported"
 
 _WITH_RUN = T.StructType([*schemas.LEDGER.fields, T.StructField(RUN_ID, T.StringType())])
 
 
+_written: set[str] = set()  # partitions that this process wrote
+
+
 def _catalogue(path: str) -> str:
     return f"{path.rstrip('/')}/{CATALOGUE}"
 
 
-def _publish(path: str, runs: dict[str, str], replaced: list[str] = ()) -> None:
-    """Add one catalogue file: written under a temporary name, then renamed."""
-    storage.make_dirs(_catalogue(path))
-    name = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
-    temporary = f"{_catalogue(path)}/.{name}.tmp"
-    storage.write_text(temporary, json.dumps({"runs": runs, "replaced": list(replaced)}))
-    storage.rename(temporary, f"{_catalogue(path)}/{name}.json")
+@dataclass
+class Catalogue:
+    """What the catalogue files say: the partition of each run, and since when others are not used."""
 
+    runs: dict[str, str] = field(default_factory=dict)
+    retired: dict[str, int] = field(default_factory=dict)  # partition -> nanoseconds since 1970
+    read: list[str] = field(default_factory=list)  # names of the files that say so
 
-def published(path: str) -> dict[str, str]:
-    """Each committed run and the partition holding it."""
+    def add(self, name: str, entry: dict) -> None:
+        replaced = set(entry["replaced"])
+        gone = {run for run, partition in self.runs.items() if partition in replaced or entry["runs"].get(run, partition) != partition}
+        self.retired |= entry.get("retired", {}) | {self.runs.pop(run): int(name[:20]) for run in gone}
+        self.runs |= entry["runs"]
+        self.read.append(name)
+
+
+def _catalogue_files(path: str) -> list[str]:
+    """The newest merged file, if any, and all files after it."""
     if not storage.exists(_catalogue(path)):
-        return {}
+        return []
     fs, folder = storage.filesystem(_catalogue(path))
-    files = sorted(i.path for i in fs.get_file_info(pafs.FileSelector(folder)) if re.fullmatch(r"\d+-\w+\.json", i.base_name))
+    names = sorted(i.base_name for i in fs.get_file_info(pafs.FileSelector(folder)) if re.fullmatch(r"\d+-\w+(\.merged)?\.json", i.base_name))
+    merged = [i for i, name in enumerate(names) if name.endswith(MERGED)]
+    return names[merged[-1] :] if merged else names
+
 
-    def read(file: str) -> dict:
-        with fs.open_input_stream(file) as f:
+def _read_files(path: str, names: list[str]) -> Catalogue:
+    fs, folder = storage.filesystem(_catalogue(path))
+
+    def read(name: str) -> dict:
+        with fs.open_input_stream(f"{folder}/{name}") as f:
             return json.loads(f.read())
 
-    runs: dict[str, str] = {}
+    found = Catalogue()
     with ThreadPoolExecutor(16) as pool:
-        for entry in pool.map(read, files):
-            replaced = set(entry["replaced"])
-            if replaced:
-                runs = {run: partition for run, partition in runs.items() if partition not in replaced}
-            runs.update(entry["runs"])
-    return runs
+        for name, entry in zip(names, pool.map(read, names)):
+            found.add(name, entry)
+    return found
+
+
+def _write_catalogue_file(path: str, name: str, entry: dict) -> None:
+    """Written under a temporary name, then renamed, so that readers never see a part of it."""
+    temporary = f"{_catalogue(path)}/.{name}.tmp"
+    storage.write_text(temporary, json.dumps(entry))
+    storage.rename(temporary, f"{_catalogue(path)}/{name}")
+
+
+def _publish(path: str, runs: dict[str, str], replaced: list[str] = ()) -> None:
+    """Add one catalogue file, later by name than all that exist."""
+    storage.make_dirs(_catalogue(path))
+    names = _catalogue_files(path)
+    now = max(time.time_ns(), int(names[-1][:20]) + 1 if names else 0)
+    _write_catalogue_file(path, f"{now:020d}-{uuid.uuid4().hex}.json", {"runs": runs, "replaced": list(replaced)})
+    if len(names) > MERGE_AFTER:
+        merge_catalogue(path)
+
+
+def merge_catalogue(path: str, settled: timedelta = SETTLED) -> None:
+    """Merge the catalogue files older than ``settled`` into one.
+
+    The merged file sorts right after the last one that it covers.  A writer that
+    has taken a name by then has long published it, so none is passed over.
+    """
+    before = time.time_ns() - settled // timedelta(microseconds=1) * 1000
+    names = [name for name in _catalogue_files(path) if int(name[:20]) < before]
+    if len(names) > 1:
+        found = _read_files(path, names)
+        retired = {partition: at for partition, at in found.retired.items() if partition in _partition_folders(path)}
+        name = names[-1].removesuffix(".json").removesuffix(".merged") + MERGED
+        _write_catalogue_file(path, name, {"runs": found.runs, "replaced": [], "retired": retired})
+
+
+def published(path: str) -> dict[str, str]:
+    """Each committed run and the partition holding it."""
+    return _read_files(path, _catalogue_files(path)).runs
+
+
+def _partition_folders(path: str) -> dict[str, str]:
+    """Every partition on disk, published or not, and its folder."""
+    fs, folder = storage.filesystem(path)
+    found = fs.get_file_info(pafs.FileSelector(folder, allow_not_found=True))
+    return {unquote(i.base_name.removeprefix(f"{RUN_ID}=")): i.path for i in found if i.base_name.startswith(f"{RUN_ID}=")}
+
+
+def stale_partitions(path: str, grace: timedelta) -> dict[str, str]:
+    """Partitions that no reader or writer needs, and their folders.
+
+    These are partitions replaced for at least ``grace``, and those that a writer
+    left unpublished and has not touched for as long.  Choose ``grace`` longer
+    than any reader or writer runs.
+    """
+    folders = _partition_folders(path)  # before the catalogue: what is published by now is kept
+    found = _read_files(path, _catalogue_files(path))
+    used, stale = set(found.runs.values()), {}
+    for partition, folder in folders.items():
+        if partition in used:
+            continue
+        since = found.retired.get(partition) or storage.last_change(folder)
+        if time.time_ns() - since >= grace // timedelta(microseconds=1) * 1000:
+            stale[partition] = folder
+    return stale
+
+
+def remove_stale(path: str, grace: timedelta = timedelta(days=7)) -> dict[str, str]:
+    """Delete the stale partitions that this process wrote, and return those that others left.
+
+    Only folders that no ledger row is read from are deleted, one by one, so a
+    clean-up can break off at any point and be repeated.
+    """
+    stale = stale_partitions(path, grace)
+    for partition in _written & stale.keys():
+        fs, folder = storage.filesystem(stale.pop(partition))
+        fs.delete_dir(folder)
+        _written.discard(partition)
+    return stale
 
 
 def committed_runs(path: str) -> list[str]:
@@ -179,16 +277,23 @@ def append_run(records: DataFrame, path: str, run_id: str) -> None:
     """
     _check_run_id(run_id)
     if not storage.exists(_catalogue(path)) and storage.has_data(path):
-        _write_run(read_ledger(records.sparkSession, path), path, IMPORTED)
+        adopt_ledger(records.sparkSession, path)
     _write_run(records, path, run_id)
 
 
+def adopt_ledger(spark: SparkSession, path: str) -> None:
+    """Give a plain Parquet folder, or a missing or empty ledger, a catalogue and one run with all its rows."""
+    if not storage.exists(_catalogue(path)) or not published(path):
+        _write_run(read_ledger(spark, path), path, IMPORTED)
+
+
 def _write_run(records: DataFrame, path: str, run_id: str) -> None:
     partition = f"{run_id}{SEPARATOR}{uuid.uuid4().hex}"
     # Spark keeps unfinished files below the folder it writes to and clears them
     # at the end, so each run is written to a folder of its own.
     name = "".join(c if c.isalnum() or c in "@.-_" or ord(c) > 127 else f"%{ord(c):02X}" for c in partition)
     rows = records.select(*schemas.LEDGER_COLUMNS).sortWithinPartitions("bucket", "bag", "file_name")
+    _written.add(partition)
     rows.write.parquet(f"{path.rstrip('/')}/{RUN_ID}={name}")
     _publish(path, {run_id: partition})
 
@@ -228,6 +333,7 @@ def replace_ledger(spark: SparkSession, rows: DataFrame, path: str, run_column:
     owners = [r["_owner"] for r in staged.select("_owner").distinct().collect()]
     for owner_id in owners:
         _check_run_id(owner_id)
+    _written.update(f"{owner_id}{SEPARATOR}{token}" for owner_id in owners)
     # Few files per run: rows of a run come together, and large runs are split again.
     _write_partitions(staged.hint("rebalance", F.col(RUN_ID)), path)
     _publish(path, {owner_id: f"{owner_id}{SEPARATOR}{token}" for owner_id in owners}, replaced)

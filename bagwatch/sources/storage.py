@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyarrow import fs as pafs
 from pyspark.sql import SparkSession
@@ -50,6 +53,13 @@ def has_data(path: str) -> bool:
     return False
 
 
+def last_change(folder: str) -> int:
+    """When a folder or anything in it last changed, in nanoseconds since 1970."""
+    fs, p = filesystem(folder)
+    found = [fs.get_file_info(p), *fs.get_file_info(pafs.FileSelector(p, recursive=True, allow_not_found=True))]
+    return max(i.mtime_ns or 0 for i in found)
+
+
 def make_dirs(path: str) -> None:
     fs, p = filesystem(path)
     fs.create_dir(p, recursive=True)
@@ -93,13 +103,32 @@ def parallelism(spark: SparkSession) -> int:
         return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+_made: ContextVar[list[str] | None] = ContextVar("folders that scratch_dir makes", default=None)
+
+
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's intermediate tables, under the shared root."""
     path = f"{shared_scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
     make_dirs(path)
+    if _made.get() is not None:
+        _made.get().append(path)
     return path
 
 
+@contextmanager
+def scratch_until_done() -> Iterator[None]:
+    """Deletes, at the end of the block, every folder that ``scratch_dir`` made inside it."""
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for path in made:
+            fs, p = filesystem(path)
+            fs.delete_dir(p)
+
+
 def rename(source: str, target: str) -> None:
     fs, src = filesystem(source)
     _, dst = filesystem(target)

@@ -88,6 +88,7 @@ def start_fixity_on_change(
     manifest_root: str,
     checkpoint: str,
     run_prefix: str = "change",
+    grace: timedelta = timedelta(days=1),
     **trigger,
 ) -> StreamingQuery:
     """Snapshot the bags that change notifications touch, batch by batch.
@@ -98,20 +99,23 @@ def start_fixity_on_change(
     (known bags come from that listing), snapshots every routed bag once
     (manifests first, then the ledger) and appends the run as
     ``<run_prefix>-<stream id>-<batch id>``.  A replayed batch thus replaces
-    its own run, and no other stream's.
+    its own run, and no other stream's.  Only the payload of routed bags is
+    kept, and only until the batch is done; runs that replays have replaced for
+    ``grace`` are deleted.
     """
     spark = notifications.sparkSession
     clock = RunClock(spark, ledger_path)
     events = notes.drop_manifest_events(notes.decode_notifications(notifications))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        objects = materialize(inventory.normalize_checksums(read_objects()), "listing")
-        known = inventory.discover_bags(objects)
-        bags = materialize(notes.requested_bags(batch, known), "routed")
-        if bags.isEmpty():
-            return
-        run_id = f"{run_prefix}-{_stream_id(checkpoint)}-{batch_id:09d}"
-        snapshot_bags(objects, read_contents(), ledger_path, manifest_root, clock.next(), run_id, bags)
+        with storage.scratch_until_done():
+            objects = inventory.normalize_checksums(read_objects())
+            bags = materialize(notes.requested_bags(batch, inventory.discover_bags(objects)), "routed")
+            if bags.isEmpty():
+                return
+            run_id = f"{run_prefix}-{_stream_id(checkpoint)}-{batch_id:09d}"
+            snapshot_bags(objects, read_contents(), ledger_path, manifest_root, clock.next(), run_id, bags)
+        ledger.remove_stale(ledger_path, grace)
 
     return (
         events.writeStream.foreachBatch(handle)
