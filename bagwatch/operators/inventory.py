@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bagwatch import schemas
 from bagwatch.functions.checksums import base64_to_hex, crc32c_hex, md5_hex
-from bagwatch.functions.paths import bag_of, self_and_ancestors
+from bagwatch.functions.paths import bag_of, directories, self_and_ancestors
 
 BAG = ["bucket", "bag"]
 OBJECT = ["bucket", "name"]
@@ -78,6 +78,20 @@ def with_bags(objects: DataFrame) -> DataFrame:
     return objects.withColumn("bag", bag_of(F.col("name")))
 
 
+def unstorable_names(objects: DataFrame) -> DataFrame:
+    """``bucket, name`` of objects that no file tree can hold.
+
+    These have an empty, ``.`` or ``..`` segment, one of more than 255 bytes or a
+    NUL character, or are also a directory of another name that a tree can hold.
+    """
+    names = objects.select(*OBJECT).distinct()
+    sound = F.forall(F.split("name", "/", -1), lambda s: ~s.isin("", ".", "..") & (F.octet_length(s) <= 255)) & ~F.contains("name", F.lit("\0"))
+    held = names.where(sound)
+    above = held.select("bucket", F.explode(directories(F.col("name"))).alias("folder")).distinct()
+    also_folders = held.join(above.select("bucket", F.rtrim("folder", F.lit("/")).alias("name")), OBJECT, "left_semi")
+    return names.where(~sound).union(also_folders)
+
+
 def discover_bags(objects: DataFrame) -> DataFrame:
     """Every ``(bucket, bag)``: each directory holding a ``data/`` directory."""
     return (

@@ -218,14 +218,14 @@ def validate_notifications(notifications: DataFrame) -> tuple[DataFrame, DataFra
     data = F.col("data")
     decodes = data.isNotNull() & is_base64(data)
     text = F.try_validate_utf8(F.try_to_binary(data, F.lit("base64")).cast("string"))
-    parsed = F.try_parse_json(text)
+    body = ev.body_text(data)
     resource = F.col("resource_name")
     is_object = resource.rlike(ev.OBJECT_RESOURCE)
     rules = [
         ("bad_base64", data.isNotNull() & ~is_base64(data)),
         ("bad_utf8", decodes & text.isNull()),
-        ("bad_json", decodes & text.isNotNull() & parsed.isNull()),
-        ("not_object", decodes & parsed.isNotNull() & F.json_object_keys(text).isNull()),
+        ("bad_json", decodes & text.isNotNull() & body.isNull()),
+        ("not_object", body.isNotNull() & F.json_object_keys(body).isNull()),
         ("bad_resource", ~is_object & ~ev.is_topic(resource)),
         ("bucket_mismatch", is_object & ~ev.object_bucket(resource).eqNullSafe(F.col("bucket"))),
     ]

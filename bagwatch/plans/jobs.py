@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bagwatch import schemas
+from bagwatch.functions.paths import bag_of
 from bagwatch.functions.timeutil import utc, utc_month_start
 from bagwatch.operators import history, inventory, manifests, reports, snapshots
 from bagwatch.operators import notifications as notes
 from bagwatch.sources import ledger, storage
 from bagwatch.sources.tables import ArchiveTables
+from bagwatch.sources.tree import hash_files, list_tree
 
 RUN_TIME = utc(2026, 6, 25)
 
@@ -58,11 +60,15 @@ def snapshot_bags(
     ``run_id``, so a retry replaces it.
     """
     filled = materialize(snapshots.candidate_payload(objects, contents, bags), "payload")
+    return _record(filled, ledger_path, manifest_root, run_time, run_id, bags)
+
+
+def _record(filled: DataFrame, ledger_path: str, manifest_root: str, run_time: datetime, run_id: str, bags: DataFrame | None = None) -> RunResult:
     plan = snapshots.decide(filled, run_time, bags)
     emptied = None if bags is None else plan.summary.where("n_records = 0")
     written = materialize(manifests.write_manifests(plan.payload, manifest_root, emptied), "manifests")
     ledger.append_run(plan.records, ledger_path, run_id)
-    appended = ledger.read_run(objects.sparkSession, ledger_path, run_id)
+    appended = ledger.read_run(filled.sparkSession, ledger_path, run_id)
     return RunResult(appended, written, plan.skipped, plan.summary)
 
 
@@ -83,6 +89,17 @@ def run_sweep(
     return snapshot_bags(objects, tables.contents(), ledger_path, manifest_root, run_time, run_id)
 
 
+def sweep_store(spark: SparkSession, root: str, ledger_path: str, run_time: datetime, run_id: str) -> RunResult:
+    """Sweep a live file store, ``<root>/<bucket>/<name>``, that keeps no listing.
+
+    Folders are listed and payload files hashed on the executors; files outside
+    bags are not read.  Each bag gets its manifest, then the run is appended.
+    """
+    files = list_tree(spark, {bucket: f"{root.rstrip('/')}/{bucket}" for bucket in storage.subfolders(root)})
+    payload = hash_files(files.where(bag_of(F.col("name")).isNotNull()))
+    return _record(materialize(inventory.bag_payload(payload), "payload"), ledger_path, root, run_time, run_id)
+
+
 def sweep_each_bucket(
     spark: SparkSession,
     tables: ArchiveTables,

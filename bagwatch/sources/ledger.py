@@ -288,6 +288,11 @@ def adopt_ledger(spark: SparkSession, path: str) -> None:
 
 
 def _write_run(records: DataFrame, path: str, run_id: str) -> None:
+    _publish(path, {run_id: write_unpublished(records, path, run_id)})
+
+
+def write_unpublished(records: DataFrame, path: str, run_id: str) -> str:
+    """Write a run's rows to a fresh partition, which no reader sees yet, and return its name."""
     partition = f"{run_id}{SEPARATOR}{uuid.uuid4().hex}"
     # Spark keeps unfinished files below the folder it writes to and clears them
     # at the end, so each run is written to a folder of its own.
@@ -295,7 +300,7 @@ def _write_run(records: DataFrame, path: str, run_id: str) -> None:
     rows = records.select(*schemas.LEDGER_COLUMNS).sortWithinPartitions("bucket", "bag", "file_name")
     _written.add(partition)
     rows.write.parquet(f"{path.rstrip('/')}/{RUN_ID}={name}")
-    _publish(path, {run_id: partition})
+    return partition
 
 
 def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:

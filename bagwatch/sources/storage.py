@@ -53,6 +53,12 @@ def has_data(path: str) -> bool:
     return False
 
 
+def subfolders(folder: str) -> list[str]:
+    """Names of the folders directly below one."""
+    fs, p = filesystem(folder)
+    return sorted(i.base_name for i in fs.get_file_info(pafs.FileSelector(p)) if i.type == pafs.FileType.Directory)
+
+
 def last_change(folder: str) -> int:
     """When a folder or anything in it last changed, in nanoseconds since 1970."""
     fs, p = filesystem(folder)
