@@ -50,4 +50,4 @@ def manifest_as_of(
     spark: SparkSession, tables_dir: str, as_of: datetime = utc(2025, 7, 1)
 ) -> DataFrame:
     """The archive's manifest as it stood at ``as_of``."""
-    return history.manifest_as_of(ArchiveTables(spark, tables_dir).ledger(), as_of)
+    return history.manifest_as_of(ArchiveTables(spark, tables_dir).ledger_as_of(as_of), as_of)

@@ -30,7 +30,7 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from urllib.parse import unquote
 
 from pyarrow import fs as pafs
@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bagwatch import schemas
+from bagwatch.functions.timeutil import utc_month_start
 from bagwatch.operators.history import current_manifest, file_operations
 from bagwatch.sources import storage
 
@@ -50,6 +51,7 @@ MERGE_AFTER = 50  # catalogue files that are read one by one before a writer mer
 SETTLED = timedelta(minutes=10)  # much longer than it takes to publish a run
 
 IMPORTED = "imported"
+MONTH = "month-"
 
 _WITH_RUN = T.StructType([*schemas.LEDGER.fields, T.StructField(RUN_ID, T.StringType())])
 
@@ -67,14 +69,14 @@ class Catalogue:
 
     runs: dict[str, str] = field(default_factory=dict)
     retired: dict[str, int] = field(default_factory=dict)  # partition -> nanoseconds since 1970
-    read: list[str] = field(default_factory=list)  # names of the files that say so
+    settled: set[str] = field(default_factory=set)  # runs merged by month, which cannot be replaced any more
 
     def add(self, name: str, entry: dict) -> None:
         replaced = set(entry["replaced"])
         gone = {run for run, partition in self.runs.items() if partition in replaced or entry["runs"].get(run, partition) != partition}
         self.retired |= entry.get("retired", {}) | {self.runs.pop(run): int(name[:20]) for run in gone}
         self.runs |= entry["runs"]
-        self.read.append(name)
+        self.settled.update(entry.get("settled", []))
 
 
 def _catalogue_files(path: str) -> list[str]:
@@ -108,12 +110,12 @@ def _write_catalogue_file(path: str, name: str, entry: dict) -> None:
     storage.rename(temporary, f"{_catalogue(path)}/{name}")
 
 
-def _publish(path: str, runs: dict[str, str], replaced: list[str] = ()) -> None:
+def _publish(path: str, runs: dict[str, str], replaced: list[str] = (), settled: list[str] = ()) -> None:
     """Add one catalogue file, later by name than all that exist."""
     storage.make_dirs(_catalogue(path))
     names = _catalogue_files(path)
     now = max(time.time_ns(), int(names[-1][:20]) + 1 if names else 0)
-    _write_catalogue_file(path, f"{now:020d}-{uuid.uuid4().hex}.json", {"runs": runs, "replaced": list(replaced)})
+    _write_catalogue_file(path, f"{now:020d}-{uuid.uuid4().hex}.json", {"runs": runs, "replaced": list(replaced), "settled": list(settled)})
     if len(names) > MERGE_AFTER:
         merge_catalogue(path)
 
@@ -130,12 +132,16 @@ def merge_catalogue(path: str, settled: timedelta = SETTLED) -> None:
         found = _read_files(path, names)
         retired = {partition: at for partition, at in found.retired.items() if partition in _partition_folders(path)}
         name = names[-1].removesuffix(".json").removesuffix(".merged") + MERGED
-        _write_catalogue_file(path, name, {"runs": found.runs, "replaced": [], "retired": retired})
+        _write_catalogue_file(path, name, {"runs": found.runs, "replaced": [], "retired": retired, "settled": sorted(found.settled)})
+
+
+def _read_catalogue(path: str) -> Catalogue:
+    return _read_files(path, _catalogue_files(path))
 
 
 def published(path: str) -> dict[str, str]:
     """Each committed run and the partition holding it."""
-    return _read_files(path, _catalogue_files(path)).runs
+    return _read_catalogue(path).runs
 
 
 def _partition_folders(path: str) -> dict[str, str]:
@@ -153,7 +159,7 @@ def stale_partitions(path: str, grace: timedelta) -> dict[str, str]:
     than any reader or writer runs.
     """
     folders = _partition_folders(path)  # before the catalogue: what is published by now is kept
-    found = _read_files(path, _catalogue_files(path))
+    found = _read_catalogue(path)
     used, stale = set(found.runs.values()), {}
     for partition, folder in folders.items():
         if partition in used:
@@ -273,9 +279,12 @@ def append_run(records: DataFrame, path: str, run_id: str) -> None:
     The rows go to a fresh partition, which is published only after the
     write has committed; writing the same ``run_id`` again replaces that
     run's rows, so a retry after a failure, or a replayed stream batch,
-    never duplicates it.  A failed write raises and publishes nothing.
+    never duplicates it.  A failed write raises and publishes nothing, and so does
+    a run that ``compact_by_month`` has merged with others.
     """
     _check_run_id(run_id)
+    if run_id.startswith(MONTH) or run_id in _read_catalogue(path).settled:
+        raise ValueError(f"run {run_id!r} is merged by month and cannot be replaced")
     if not storage.exists(_catalogue(path)) and storage.has_data(path):
         adopt_ledger(records.sparkSession, path)
     _write_run(records, path, run_id)
@@ -344,6 +353,51 @@ def replace_ledger(spark: SparkSession, rows: DataFrame, path: str, run_column:
     _publish(path, {owner_id: f"{owner_id}{SEPARATOR}{token}" for owner_id in owners}, replaced)
 
 
+def compact_by_month(spark: SparkSession, path: str) -> None:
+    """Merge all runs into one partition per UTC month of their run time.
+
+    Rows stay as they are.  Only months that gained runs since the last time are
+    written anew, in few files, and the ledger changes at once.  Merged runs cannot
+    be replaced any more, so wait until no run will be retried.
+    """
+    adopt_ledger(spark, path)
+    before = published(path)
+    loose = {run: partition for run, partition in before.items() if not run.startswith(MONTH)}
+    if not loose:
+        return
+    month = F.concat(F.lit(MONTH), F.coalesce(F.date_format(utc_month_start(F.col("fixity_date")), "yyyy-MM"), F.lit("none")))
+    # One value per month, however large the ledger.
+    gaining = {r[0] for r in _partitions(spark, path, sorted(loose.values())).select(month).distinct().collect()}
+    merged = {**loose, **{run: before[run] for run in gaining & before.keys()}}
+    token = uuid.uuid4().hex
+    rows = _partitions(spark, path, sorted(merged.values())).drop(RUN_ID)
+    found = {run: f"{run}{SEPARATOR}{token}" for run in gaining}
+    _written.update(found.values())
+    _write_partitions(rows.withColumn(RUN_ID, F.concat(month, F.lit(SEPARATOR + token))).hint("rebalance", F.col(RUN_ID)), path)
+    _publish(path, found, sorted(merged.values()), sorted(loose))
+
+
+def read_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger with ``run_month``, the first day of the month whose partition holds the row (null: none)."""
+    month = F.regexp_extract("run", f"^{MONTH}([0-9]{{4}}-[0-9]{{2}})$", 1)
+    return read_with_runs(spark, path).withColumn("run_month", F.try_to_date(F.concat(month, F.lit("-01")))).drop("run")
+
+
+def read_runs_as_of(spark: SparkSession, path: str, as_of: datetime) -> DataFrame:
+    """Ledger rows with each bag's latest run at or before ``as_of``, from the partitions that hold one.
+
+    Months after ``as_of`` are never opened; of the others only those with such a
+    run are read whole.  Plain ledgers are read whole.
+    """
+    past = F.col("fixity_date") <= F.lit(as_of)
+    if not storage.exists(_catalogue(path)):
+        return read_ledger(spark, path).where(past)
+    last = f"{MONTH}{as_of.astimezone(timezone.utc):%Y-%m}"
+    partitions = [partition for run, partition in sorted(published(path).items()) if not run.startswith(MONTH) or run <= last]
+    rows = _partitions(spark, path, partitions).where(past)
+    return rows.where(F.col(RUN_ID).isin(partitions_with_latest_runs(rows, RUN_ID))).select(*schemas.LEDGER_COLUMNS)
+
+
 def _materialize(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared scratch folder and read back."""
     folder = storage.scratch_dir(df.sparkSession, "ledger-rows")

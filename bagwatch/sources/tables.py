@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bagwatch import schemas
-from bagwatch.sources.ledger import read_latest_runs, read_ledger
+from bagwatch.sources.ledger import read_latest_runs, read_ledger, read_runs_as_of
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -50,6 +52,10 @@ class ArchiveTables:
         """Ledger rows enough for current-state reports (see ``read_latest_runs``)."""
         return read_latest_runs(self.spark, self.path("fixity_records"))
 
+    def ledger_as_of(self, as_of: datetime) -> DataFrame:
+        """Ledger rows enough for the state of the archive at ``as_of`` (see ``read_runs_as_of``)."""
+        return read_runs_as_of(self.spark, self.path("fixity_records"), as_of)
+
     def raw_objects(self) -> DataFrame:
         return read_raw_objects(self.spark, self.path("raw_objects"))
 

@@ -10,7 +10,7 @@ from bagwatch.operators.snapshots import OBJECT, may_match
 from bagwatch.plans import jobs
 from bagwatch.sources import ledger, storage
 from bagwatch.sources.lasting import register_lasting_views
-from tests.builders import ledger as build_ledger
+from tests.builders import ledger as build_ledger, t
 
 NOW = timedelta(0)
 
@@ -77,6 +77,37 @@ def test_clean_up_after_merging(spark, workdir):
     assert on_disk(spark, path) == 1 and held(spark, path) == [("x/data/f", "C")]
 
 
+def test_months(spark, workdir):
+    """Merging by month keeps rows and histories, and time travel opens no later month."""
+    path = os.path.join(workdir, "ledger")
+
+    def state():
+        records = ledger.read_ledger(spark, path)
+        past = history.manifest_as_of(ledger.read_runs_as_of(spark, path, t(40)), t(40))
+        assert sorted(past.collect()) == sorted(history.manifest_as_of(records, t(40)).collect())
+        return [sorted(map(repr, df.collect())) for df in (records, history.file_operations(records), past)]
+
+    for i, run in enumerate((0, 10, 40, 45, 80)):
+        ledger.append_run(one(spark, f"A{i}", run).union(one(spark, f"B{i}", run + 1, "y")).union(one(spark, None, run)), path, f"r{run}")
+    ledger.append_run(one(spark, "N", None), path, "undated")
+    before = state()
+    for _ in range(2):
+        ledger.compact_by_month(spark, path)
+        assert state() == before
+        assert ledger.committed_runs(path) == ["month-2024-01", "month-2024-02", "month-2024-03", "month-none"]
+    rows = ledger.read_by_month(spark, path).collect()
+    assert all(r.run_month == (r.fixity_date and r.fixity_date.date().replace(day=1)) for r in rows) and len(rows) == 16
+    opened = ledger.read_runs_as_of(spark, path, t(20)).select("_metadata.file_path").distinct().collect()
+    assert len(opened) == 1 and "month-2024-01" in opened[0][0]
+    with pytest.raises(ValueError):
+        ledger.append_run(one(spark, "C", 10), path, "r10")
+    kept = ledger.published(path)
+    ledger.append_run(one(spark, "C", 46), path, "late")
+    ledger.compact_by_month(spark, path)
+    now = ledger.published(path)
+    assert {run for run in now if now[run] != kept[run]} == {"month-2024-02"} and ledger.read_ledger(spark, path).count() == 17
+
+
 def test_scratch_folders_go_with_their_block(spark):
     kept = storage.scratch_dir(spark, "kept")
     with pytest.raises(ValueError), storage.scratch_until_done():
