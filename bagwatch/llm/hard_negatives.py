@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bagwatch.llm.tables import stored
-from bagwatch.llm.vectors import matrix, usable_vectors
+from bagwatch.llm.vectors import matrix, usable_vectors, whole_components
 
 ANCHOR_BLOCK = 16384
 ROW_BLOCK = 8192
@@ -45,8 +45,7 @@ def hard_negatives(
     meet.  Of rows that repeat an anchor's id one is the anchor; they are never its
     positives or negatives.  Other repeats count as rows of their own.
     """
-    # floor() returns 64-bit numbers; doubles above 2 ** 52 are whole as they are.
-    whole = F.transform("embedding", lambda x: F.when(F.abs(x * scale) < 1 << 52, F.floor(x * scale).cast("double")).otherwise(x * scale))
+    whole = whole_components(F.col("embedding"), scale)
     rows = vectors.where("label is not null").withColumn("asks", F.coalesce(is_anchor, F.lit(False)))
     rows = stored(usable_vectors(rows).select("vec_id", "label", "size", "asks", whole.alias("embedding")), "labelled-vectors")
     one = F.min(F.struct("label", "size", "embedding")).alias("row")

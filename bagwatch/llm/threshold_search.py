@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bagwatch.llm.tables import stored
-from bagwatch.llm.vectors import matrix, usable_vectors
+from bagwatch.llm.vectors import matrix, usable_vectors, whole_components
 
-QUERY_BLOCK = 512
+QUERY_BLOCK = 4096
 CANDIDATE_BLOCK = 8192
 
 
@@ -30,8 +30,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
     Components count as ``floor(scale * x)``.  Candidates are all rows but those
     with the query's own id; ties go to the smaller id.  Vectors that are null,
     empty or not finite take no part, and only vectors of equal length meet.
+    Scores are exact below 2 ** 53 and at most 9e18 either way.
     """
-    whole = F.transform("embedding", lambda x: F.floor(x * scale).cast("double"))
+    whole = whole_components(F.col("embedding"), scale)
     usable = stored(
         usable_vectors(vectors.withColumn("asks", F.coalesce(is_query, F.lit(False)))).select("vec_id", "size", "asks", whole.alias("embedding")),
         "search-vectors",
@@ -90,6 +91,6 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, va
         least = best.min() if len(best) else np.inf
         top = np.flatnonzero((scores >= least) & (scores > -np.inf))
         top = top[np.lexsort((ids[top], -scores[top]))][:k]
-        for column, part in zip(out, (np.full(len(top), query_id), ids[top], scores[top].astype(np.int64))):
+        for column, part in zip(out, (np.full(len(top), query_id), ids[top], np.clip(scores[top], -9e18, 9e18).astype(np.int64))):
             column.append(part)
     return pa.table({name: np.concatenate(c) for name, c in zip(("query_id", "vec_id", "score"), out)})

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,6 +16,14 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return numbers.withColumn("size", F.size("embedding")).where((F.col("size") > 0) & finite)
 
 
+def whole_components(embedding: Column, scale: int) -> Column:
+    """``floor(scale * x)`` of every component, as doubles.
+
+    ``floor`` returns 64-bit numbers; doubles above 2 ** 52 are whole as they are.
+    """
+    return F.transform(embedding, lambda x: F.when(F.abs(x * scale) < 1 << 52, F.floor(x * scale).cast("double")).otherwise(x * scale))
+
+
 def matrix(column) -> np.ndarray:
     """A column of equally long arrays of doubles as the rows of a matrix."""
     flat = np.asarray(column.combine_chunks().flatten() if hasattr(column, "combine_chunks") else column.flatten())
