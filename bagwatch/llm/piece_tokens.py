@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -170,22 +171,39 @@ class PieceEncoder:
             widths.append(at - start)
         return widths
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of ``text`` with the end id last, and the first and last byte (exclusive) behind each.
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts, each with the end id last, the first and last byte (exclusive) behind each, and ids per text.
 
         The end id stands for no byte.  A piece made of replaced characters
         spans all that they replaced; a blank put in front has no bytes.
         """
-        text, marks = self.normalise(text)
-        parts = list(self.parts(text))
-        found = self.pieces.encode(parts, num_threads=1) if parts else []
-        ids = np.concatenate([np.zeros(0, np.int32), *(np.array(part, np.int32) for part in found)])
-        if MARK in text or (ids == self.unknown).any():
-            widths = [width for part, held in zip(parts, found) for width in self._walk(part, held)]
-        else:
-            widths = self.widths[ids]
-        bounds = self.normalise.source_bytes(np.append(0, np.cumsum(widths)).astype(np.int64), marks).astype(np.int32)
-        return np.append(ids, np.int32(self.end)), np.append(bounds[:-1], bounds[-1]), np.append(bounds[1:], bounds[-1])
+        normalised = [self.normalise(text) for text in texts]
+        parts = [list(self.parts(text)) for text, _ in normalised]
+        together = [part for held in parts for part in held]
+        encoded = iter(self.pieces.encode(together, num_threads=1) if together else [])
+        found = [[*islice(encoded, len(held)), [self.end]] for held in parts]
+        ids = np.array(list(chain.from_iterable(chain.from_iterable(found))), np.int32)
+        sizes = np.array([sum(map(len, held)) for held in found], np.int64)
+        last = np.cumsum(sizes)
+        widths = self.widths[ids]
+        widths[last - 1] = 0
+        unsure = np.zeros(len(texts), bool)
+        unsure[np.searchsorted(last, np.flatnonzero(ids == self.unknown), side="right")] = True
+        for i, (text, _) in enumerate(normalised):
+            if unsure[i] or MARK in text:
+                walked = [width for part, held in zip(parts[i], found[i]) for width in self._walk(part, held)]
+                widths[last[i] - sizes[i] : last[i] - 1] = walked
+        ends = np.cumsum(widths)
+        ends -= np.repeat((ends - widths)[last - sizes], sizes)
+        bounds = [ends - widths, ends]
+        for i, (_, marks) in enumerate(normalised):
+            if marks is not None:
+                for bound in bounds:
+                    own = slice(last[i] - sizes[i], last[i])
+                    bound[own] = self.normalise.source_bytes(bound[own], marks)
+        if self.normalise.special is None:
+            bounds = [self.normalise.source_bytes(bound, None) for bound in bounds]
+        return ids, bounds[0].astype(np.int32), bounds[1].astype(np.int32), sizes
 
 
 _loaded: dict[bytes, PieceEncoder] = {}  # a worker keeps the model from task to task
@@ -210,12 +228,10 @@ def encode_texts(documents: DataFrame, model_file: str | None = None, text: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _loaded.get(model.value) or _loaded.setdefault(model.value, PieceEncoder(model.value))
         for batch in (part for whole in batches for part in slices(whole, 4 << 20)):
-            encoded = [encoder.encode(value.as_py() or "") for value in batch.column(len(kept))]
-            sizes = np.cumsum([0, *(len(ids) for ids, _, _ in encoded)]).astype(np.int32)
-            columns = [
-                pa.ListArray.from_arrays(sizes, np.concatenate(part) if part else np.zeros(0, np.int32)) for part in ([e[k] for e in encoded] for k in range(3))
-            ]
-            decoded = pa.array([encoder.library.decode(ids.tolist()) for ids, _, _ in encoded], pa.string())
+            *found, sizes = encoder.encode([value or "" for value in batch.column(len(kept)).to_pylist()])
+            offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
+            columns = [pa.ListArray.from_arrays(offsets, values) for values in found]
+            decoded = pa.array([encoder.library.decode(found[0][a:b].tolist()) for a, b in zip(offsets, offsets[1:])], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns, decoded], [*kept, *added])
 
     rows = documents.select(*(f"`{c}`" for c in kept), documents[text].cast("string"))

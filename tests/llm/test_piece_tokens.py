@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor, sentencepiece_model_pb2
 
@@ -32,8 +33,9 @@ def with_rules(model: bytes, rules: str, squeeze: bool) -> bytes:
 def test_ids_and_spans_equal_the_library(model, rules, squeeze):
     model = with_rules(model, rules, squeeze)
     encoder, library = PieceEncoder(model), SentencePieceProcessor(model_proto=model)
-    for text in TEXTS:
-        ids, starts, ends = encoder.encode(text)
+    *found, sizes = encoder.encode(TEXTS)
+    for text, end, size in zip(TEXTS, np.cumsum(sizes), sizes):
+        ids, starts, ends = (part[end - size : end] for part in found)
         assert ids.tolist() == library.encode(text, add_eos=True)
         raw = text.encode()
         assert starts[-1] == ends[-1]
