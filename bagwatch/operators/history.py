@@ -10,9 +10,8 @@ follows the size of the ledger rather than files ever seen times runs:
 
 * ``current_manifest`` keeps the rows of each bag's latest run with a
   semi-join against one row per bag;
-* ``file_operations`` pairs each file's checksums at version ``v`` with
-  those at ``v - 1`` by a full outer equi-join on ``(file, version)``, which
-  yields a row exactly where the file exists at either run;
+* ``file_operations`` gathers each file's history with one shuffle and pairs its
+  checksums at version ``v`` with those at ``v - 1`` by a window over it;
 * only ``running_manifest`` materialises the grid, because the grid is
   what it returns.
 
@@ -174,10 +173,6 @@ def _file_cells(records: DataFrame, columns: list[str]) -> DataFrame:
     return entries.select(*FILE, F.col("h.version").alias("version"), *[F.col(f"h.{c}").alias(c) for c in columns])
 
 
-# Stands in for a null checksum inside collected sets, which drop nulls.
-_NULL_MARK = "\u0000"
-
-
 def file_operations(records: DataFrame, match_on: str = "bag") -> DataFrame:
     """What happened to each file at each run, against the bag's previous run.
 
@@ -299,10 +294,13 @@ def _pairs_by_version(cells: DataFrame, keys: list[str]) -> DataFrame:
     md5 = F.col("file_md5sum")
     by_version = Window.partitionBy(*keys).orderBy("version")
     marked = cells.withColumn(
-        "previous", F.collect_set(F.coalesce(md5, F.lit(_NULL_MARK))).over(by_version.rangeBetween(-1, -1))
+        # Inside structures, since collected sets drop nulls.
+        "previous", F.collect_set(F.struct(md5.alias("md5sum"))).over(by_version.rangeBetween(-1, -1))
     ).withColumn("has_next", F.count(F.lit(1)).over(by_version.rangeBetween(1, 1)) > 0)
-    previous = F.when(F.size("previous") > 0, F.col("previous")).otherwise(F.array(F.lit(_NULL_MARK)))
-    here = F.transform(previous, lambda old: F.struct(F.col("version").alias("v"), old.alias("old"), md5.alias("new")))
+    previous = F.when(F.size("previous") > 0, F.col("previous")).otherwise(
+        F.array(F.struct(F.lit(None).cast("string").alias("md5sum")))
+    )
+    here = F.transform(previous, lambda old: F.struct(F.col("version").alias("v"), old["md5sum"].alias("old"), md5.alias("new")))
     after = F.when(
         ~F.col("has_next"),
         F.array(F.struct((F.col("version") + 1).alias("v"), md5.alias("old"), F.lit(None).cast("string").alias("new"))),
@@ -312,7 +310,7 @@ def _pairs_by_version(cells: DataFrame, keys: list[str]) -> DataFrame:
         *keys,
         *extra,
         F.col("p.v").alias("version"),
-        F.when(F.col("p.old") != _NULL_MARK, F.col("p.old")).alias("old_md5sum"),
+        F.col("p.old").alias("old_md5sum"),
         F.col("p.new").alias("new_md5sum"),
     )
 
