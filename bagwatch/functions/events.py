@@ -14,6 +14,13 @@ OBJECT_RESOURCE = r"(?s)^projects/_/buckets/([^/]+)/objects/(.+)\z"
 TOPIC_RESOURCE = r"(?s)^projects/([^/]+)/topics/([^/]+)\z"
 
 
+def single_json(text: Column) -> Column:
+    """The text if it holds exactly one JSON value without repeated keys, else null."""
+    # The parser passes over text after the first value, which breaks an array or an object around it.
+    forms = [text, F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"v":'), text, F.lit("}"))]
+    return F.when(reduce(and_, [F.try_parse_json(form).isNotNull() for form in forms]), text)
+
+
 def body_text(data: Column) -> Column:
     """The decoded JSON body, or null when the data is not readable JSON.
 
@@ -23,10 +30,7 @@ def body_text(data: Column) -> Column:
     stop a job.
     """
     text = F.try_validate_utf8(F.try_to_binary(data, F.lit("base64")).cast("string"))
-    decoded = F.when(is_base64(data), text)
-    # The parser passes over text after the first value, which breaks an array or an object around it.
-    forms = [decoded, F.concat(F.lit("["), decoded, F.lit("]")), F.concat(F.lit('{"v":'), decoded, F.lit("}"))]
-    return F.when(reduce(and_, [F.try_parse_json(form).isNotNull() for form in forms]), decoded)
+    return single_json(F.when(is_base64(data), text))
 
 
 def is_empty_object(body: Column) -> Column:

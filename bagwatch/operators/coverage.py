@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bagwatch import schemas
 from bagwatch.functions.timeutil import utc_month_start
 
 BAG = ["bucket", "bag"]
@@ -69,3 +70,31 @@ def coverage_lag(routes: DataFrame, events: DataFrame, runs: DataFrame) -> DataF
     return covered.select(
         "event_id", *BAG, "event_time", "next_fixity_date", lag.alias("lag_seconds")
     )
+
+
+def unannounced_changes(operations: DataFrame, runs: DataFrame, events: DataFrame) -> DataFrame:
+    """Recorded changes that no notification announced: lost triggers, or bytes that changed by themselves.
+
+    A change at a run is announced by an event for its object after the bag's
+    previous run and up to this one: ``object.finalize`` for new content,
+    ``object.archive`` or ``object.delete`` for a deletion.  Changes at a bag's
+    first run have no run before them and are left out.  Each event is assigned
+    to the run that covers it, so changes and events meet by equality only.
+    """
+    deleted = F.col("operation") == schemas.FILE_DELETED
+    resource = F.concat(F.lit("projects/_/buckets/"), "bucket", F.lit("/objects/"), "file_name")
+    before = F.lag("fixity_date").over(Window.partitionBy(*BAG).orderBy("fixity_date"))
+    previous = runs.select(*BAG, "fixity_date", before.alias("previous_fixity_date")).where("previous_fixity_date is not null")
+    changes = (
+        operations.where(F.col("operation") != schemas.UNCHANGED)
+        .select(*BAG, "file_name", "fixity_date", "operation")
+        .distinct()
+        .join(previous, [*BAG, "fixity_date"])
+        .select(*BAG, "file_name", "fixity_date", "operation", "previous_fixity_date", deleted.alias("removal"), resource.alias("resource_name"))
+    )
+    removal = F.when(F.col("event_type").isin("object.archive", "object.delete"), True).when(F.col("event_type") == "object.finalize", False)
+    fitting = events.select("resource_name", "event_time", removal.alias("removal")).where("removal is not null").distinct()
+    announced = next_run_after(fitting.join(changes.select("resource_name", *BAG).distinct(), "resource_name"), runs)
+    covered = announced.select(*BAG, "resource_name", "removal", F.col("next_fixity_date").alias("fixity_date")).distinct()
+    missed = changes.join(covered, covered.columns, "left_anti")
+    return missed.select(*BAG, "file_name", "fixity_date", "operation", "previous_fixity_date")

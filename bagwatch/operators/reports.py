@@ -723,3 +723,37 @@ def restore_plan(current: DataFrame, objects: DataFrame) -> DataFrame:
         F.col("source.bucket").alias("source_bucket"),
         F.col("source.file_name").alias("source_name"),
     )
+
+
+def relocated_bags(records: DataFrame) -> DataFrame:
+    """Bags that moved: one's last holdings are the first holdings of another that starts later.
+
+    Holdings are the distinct ``(path within the bag, MD5)`` of a run.  They are
+    compared by their number and the sums of two 64-bit hashes, so no bag's list
+    of files is ever gathered in one place.
+    """
+    ends = run_versions(records).groupBy(*BAG).agg(F.min("fixity_date").alias("first"), F.max("fixity_date").alias("last"))
+    inside = F.startswith("file_name", F.concat("bag", F.lit("/")))
+    path = F.when(inside, F.expr("substring(file_name, length(bag) + 2)")).otherwise(F.col("file_name"))
+    entry = ["path", "file_md5sum"]
+    sums = [F.xxhash64(*entry), F.xxhash64(F.lit(1), *entry)]
+    held = (
+        _file_rows(records)
+        .where(F.col("file_md5sum").isNotNull())
+        .join(ends, BAG)
+        .where("fixity_date in (first, last)")
+        .select(*RUN, "first", "last", path.alias("path"), "file_md5sum")
+        .distinct()
+        .groupBy(*RUN, "first", "last", "path")
+        .agg(F.count("*").alias("entries"), *(F.sum(h.cast("decimal(38,0)")).alias(f"sum{i}") for i, h in enumerate(sums)))
+        .groupBy(*RUN, "first", "last")
+        .agg(F.count("*").alias("n_files"), *(F.sum(c).cast("decimal(38,0)").alias(c) for c in ("entries", "sum0", "sum1")))
+    )
+    same = ["n_files", "entries", "sum0", "sum1"]
+    old = held.where("fixity_date = last").select(*same, F.col("bucket").alias("old_bucket"), F.col("bag").alias("old_bag"), F.col("last").alias("last_fixity_date"))
+    new = held.where("fixity_date = first").select(*same, F.col("bucket").alias("new_bucket"), F.col("bag").alias("new_bag"), F.col("first").alias("first_fixity_date"))
+    return (
+        old.join(new, same)
+        .where("first_fixity_date > last_fixity_date")
+        .select("old_bucket", "old_bag", "new_bucket", "new_bag", "n_files", "last_fixity_date", "first_fixity_date")
+    )

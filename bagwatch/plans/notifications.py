@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bagwatch.operators import history, inventory
+from bagwatch.operators import coverage, history, inventory
 from bagwatch.operators import notifications as notes
-from bagwatch.operators.coverage import coverage_lag
 from bagwatch.sources.tables import ArchiveTables
 
 
@@ -46,9 +45,16 @@ def event_coverage_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = ArchiveTables(spark, tables_dir)
     events, known = _routable(tables)
     routes = notes.direct_routes(notes.route_decisions(events, known))
-    return coverage_lag(routes, events, history.run_versions(tables.ledger()))
+    return coverage.coverage_lag(routes, events, history.run_versions(tables.ledger()))
 
 
 def unrouted_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Notifications that would trigger no snapshot at all."""
     return notes.unrouted_notifications(*_routable(ArchiveTables(spark, tables_dir)))
+
+
+def unannounced_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded file changes that no notification announced."""
+    tables = ArchiveTables(spark, tables_dir)
+    records = tables.ledger()
+    return coverage.unannounced_changes(history.file_operations(records), history.run_versions(records), tables.notifications())

@@ -189,6 +189,12 @@ def committed_runs(path: str) -> list[str]:
     return sorted(published(path))
 
 
+def holds_run(path: str, run_id: str) -> bool:
+    """Whether the ledger has a run, be it merged with others since."""
+    found = _read_catalogue(path)
+    return run_id in found.runs or run_id in found.settled
+
+
 def _partitions(spark: SparkSession, path: str, partitions: list[str]) -> DataFrame:
     """Rows of the named partitions; the others are pruned by name and never opened."""
     return spark.read.schema(_WITH_RUN).parquet(path).where(F.col(RUN_ID).isin(partitions))

@@ -8,7 +8,7 @@ import pytest
 from bagwatch.plans import statement_sql
 from tests.oracle import assert_same
 
-MODULES = ["history", "inventory", "notifications", "reports", "jobs"]
+MODULES = ["history", "inventory", "notifications", "reports", "jobs", "recovery"]
 DATASETS = ["sf0.001", "odd"]
 
 
