@@ -16,8 +16,8 @@ TOPIC_RESOURCE = r"(?s)^projects/([^/]+)/topics/([^/]+)\z"
 
 def single_json(text: Column) -> Column:
     """The text if it holds exactly one JSON value without repeated keys, else null."""
-    # The parser passes over text after the first value, which breaks an array or an object around it.
-    forms = [text, F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"v":'), text, F.lit("}"))]
+    # The parser passes over text after the first value, but no such text fits both into an array and into an object.
+    forms = [F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"v":'), text, F.lit("}"))]
     return F.when(reduce(and_, [F.try_parse_json(form).isNotNull() for form in forms]), text)
 
 

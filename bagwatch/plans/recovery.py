@@ -49,12 +49,14 @@ def parse_export(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``2025-07-01 08:00:03.417 UTC``.  A line that is not one JSON object, or that
     has a size or time of another form, is bad as a whole.
     """
-    text = single_json(F.when(F.is_valid_utf8("value"), F.col("value")))
+    text = F.when(F.is_valid_utf8("value"), F.col("value"))
     names = ", ".join(f"{c} string" for c in schemas.LEDGER_COLUMNS)
-    parsed = lines.select("value", F.json_object_keys(text).isNotNull().alias("good"), F.from_json(text, names).alias("given"))
-    columns, good = [], F.col("good")
+    is_object = single_json(text).isNotNull() & F.json_object_keys(text).isNotNull()
+    # Exploded, since the optimizer would otherwise read a line's JSON again wherever a column is used.
+    parsed = lines.select("value", F.explode(F.array(F.struct(is_object.alias("good"), F.from_json(text, names).alias("given")))).alias("line"))
+    columns, good = [], F.col("line.good")
     for field in schemas.LEDGER.fields:
-        kind, given = field.dataType.simpleString(), F.col("given")[field.name]
+        kind, given = field.dataType.simpleString(), F.col("line.given")[field.name]
         value = given.try_cast(field.dataType)
         if kind in FORMS:
             good = good & (given.isNull() | (F.regexp_like(given, F.lit(rf"\A{FORMS[kind]}\z")) & value.isNotNull()))

@@ -45,6 +45,13 @@ def test_import_of_an_export(spark, workdir):
     assert sorted(r.value for r in spark.read.text(f"{workdir}/bad", lineSep="\n").collect()) == sorted(bad)
 
 
+def test_export_lines_are_read_once(spark, capsys):
+    """However many columns a line fills, its JSON is read into columns once."""
+    for part in recovery.parse_export(spark.createDataFrame([("{}",)], "value string")):
+        part.explain()
+        assert capsys.readouterr().out.count("from_json(") == 1
+
+
 def test_ledger_from_manifests(spark, workdir):
     kept, lost = md5(b"1"), md5(b"2")
     lines = [("b", "x", f"x/data/a\t{kept}"), ("b", "x", f"x/data/a\t{kept}"), ("b", "x", f"x/data/c\td\t{lost}"), ("b", "x", "junk"), ("b", "x", None), ("b", "gone", f"gone/data/f\t{kept}")]
