@@ -11,7 +11,7 @@ follows the size of the ledger rather than files ever seen times runs:
 * ``current_manifest`` keeps the rows of each bag's latest run with a
   semi-join against one row per bag;
 * ``file_operations`` gathers each file's history with one shuffle and pairs its
-  checksums at version ``v`` with those at ``v - 1`` by a window over it;
+  checksums at each run with those at the run before inside that history;
 * only ``running_manifest`` materialises the grid, because the grid is
   what it returns.
 
@@ -53,12 +53,22 @@ def run_versions(records: DataFrame) -> DataFrame:
     repeats map-side) and numbered in order; a bag has one entry per run,
     however many files it holds.
     """
-    dates = _in_runs(records).groupBy(*BAG).agg(F.array_sort(F.collect_set("fixity_date")).alias("dates"))
-    return dates.select(*BAG, F.posexplode("dates").alias("position", "fixity_date")).select(
+    return _run_dates(records).select(*BAG, F.posexplode("dates").alias("position", "fixity_date")).select(
         *BAG, "fixity_date", (F.col("position") + 1).cast("long").alias("version")
     )
 
 
+def _run_dates(records: DataFrame) -> DataFrame:
+    """One row per bag: ``dates``, its distinct run times in order."""
+    return _in_runs(records).groupBy(*BAG).agg(F.sort_array(F.collect_set("fixity_date")).alias("dates"))
+
+
+def _following_runs(records: DataFrame) -> DataFrame:
+    """One row per run: ``bucket, bag, fixity_date, next_run``, the bag's run after it (null: none)."""
+    runs = F.transform("dates", lambda d, i: F.struct(d.alias("fixity_date"), F.get("dates", i + 1).alias("next_run")))
+    return _run_dates(records).select(*BAG, F.inline(runs))
+
+
 def with_versions(records: DataFrame) -> DataFrame:
     """Every ledger row of a run, repeats kept, tagged with its run's version."""
     return _in_runs(records).join(run_versions(records), RUN).select(
@@ -159,7 +169,7 @@ def file_histories(records: DataFrame, columns: list[str]) -> DataFrame:
     """
     rows = _file_rows(records).join(run_versions(records), RUN).select(*FILE, "version", *columns)
     entry = F.struct(F.col("version"), *[F.col(c) for c in columns])
-    return rows.groupBy(*FILE).agg(F.array_sort(F.collect_set(entry)).alias("hist"))
+    return rows.groupBy(*FILE).agg(F.sort_array(F.collect_set(entry)).alias("hist"))
 
 
 def _file_cells(records: DataFrame, columns: list[str]) -> DataFrame:
@@ -176,24 +186,29 @@ def _file_cells(records: DataFrame, columns: list[str]) -> DataFrame:
 def file_operations(records: DataFrame, match_on: str = "bag") -> DataFrame:
     """What happened to each file at each run, against the bag's previous run.
 
-    For version ``v`` the checksums of a file (nulls included) are paired
-    with those at ``v - 1``; a missing side counts as a single null.  Pairs
+    At each run the checksums of a file (nulls included) are paired with those
+    at the bag's run before; a missing side counts as a single null.  Pairs
     give ``''`` (unchanged, kept), ``FILE_CREATED``, ``FILE_DELETED`` or
     ``NEW_VERSION_UPLOADED``; two nulls give no row.
 
-    Each file's history is shuffled once (see ``file_histories``).  A range
-    window over the file's versions then finds the checksums at ``v - 1``
-    and whether the file has rows at ``v + 1``; where it has none, the
-    deletion is reported at ``v + 1``.  A deletion past the bag's last run
-    finds no run in the final join with the (small) run table and drops out.
+    Each file's history is shuffled once and stays one row until its pairs are
+    known, so no task sorts the ledger's rows.  Every entry carries the bag's next
+    run, where a deletion is reported if the file has no row there.
     """
     if match_on == "file_name":
         return file_operations_by_name(records)
     if match_on != "bag":
         raise ValueError("match_on must be 'bag' or 'file_name'")
-    pairs = _pairs_by_version(_file_cells(records, ["file_md5sum"]), FILE)
+    entry = F.struct(F.col("fixity_date").alias("run"), F.col("next_run").alias("next"), "file_md5sum")
+    histories = (
+        _file_rows(records)
+        .join(_following_runs(records), RUN)
+        .groupBy(*FILE)
+        .agg(F.sort_array(F.collect_set(entry)).alias("hist"))
+    )
     return (
-        pairs.join(run_versions(records), [*BAG, "version"])
+        _with_pairs(histories)
+        .withColumnRenamed("run", "fixity_date")
         .withColumn("operation", classify(F.col("old_md5sum"), F.col("new_md5sum")))
         .where(F.col("operation").isNotNull())
         .select(*schemas.FILE_OPERATIONS_COLUMNS)
@@ -240,7 +255,7 @@ def name_histories(records: DataFrame, columns: list[str]) -> DataFrame:
     rows = _file_rows(records).join(run_versions(records), RUN)
     entry = F.struct(F.col("version"), *[F.col(c) for c in columns])
     return rows.groupBy("file_name").agg(
-        F.array_sort(F.collect_set(entry)).alias("hist"),
+        F.sort_array(F.collect_set(entry)).alias("hist"),
         F.collect_set(F.struct("bucket", "bag")).alias("bags"),
     )
 
@@ -284,36 +299,45 @@ def current_manifest_by_name(records: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_by_version(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Checksum pairs at ``v`` against ``v - 1`` from distinct ``keys, version, file_md5sum`` rows.
+def _with_pairs(histories: DataFrame) -> DataFrame:
+    """Checksum pairs of each history: ``run, old_md5sum, new_md5sum`` in place of ``hist``.
 
-    A range window over each key's versions gives the checksums at
-    ``v - 1`` and whether rows exist at ``v + 1``; where none do, a deletion
-    pair is emitted at ``v + 1``.
+    ``hist`` holds distinct ``(run, next, file_md5sum)`` in order, where ``next`` is
+    the run after ``run`` (null: none).  Checksums are paired with those of the run
+    before, or with a null where it has none; where ``next`` has no entry, they are
+    paired with a null there.  The work grows with the length of the history.
     """
-    md5 = F.col("file_md5sum")
-    by_version = Window.partitionBy(*keys).orderBy("version")
-    marked = cells.withColumn(
-        # Inside structures, since collected sets drop nulls.
-        "previous", F.collect_set(F.struct(md5.alias("md5sum"))).over(by_version.rangeBetween(-1, -1))
-    ).withColumn("has_next", F.count(F.lit(1)).over(by_version.rangeBetween(1, 1)) > 0)
-    previous = F.when(F.size("previous") > 0, F.col("previous")).otherwise(
-        F.array(F.struct(F.lit(None).cast("string").alias("md5sum")))
-    )
-    here = F.transform(previous, lambda old: F.struct(F.col("version").alias("v"), old["md5sum"].alias("old"), md5.alias("new")))
-    after = F.when(
-        ~F.col("has_next"),
-        F.array(F.struct((F.col("version") + 1).alias("v"), md5.alias("old"), F.lit(None).cast("string").alias("new"))),
-    ).otherwise(F.array())
-    extra = [c for c in marked.columns if c not in (*keys, "version", "file_md5sum", "previous", "has_next")]
-    return marked.select(*keys, *extra, F.explode(F.concat(here, after)).alias("p")).select(
-        *keys,
-        *extra,
-        F.col("p.v").alias("version"),
-        F.col("p.old").alias("old_md5sum"),
-        F.col("p.new").alias("new_md5sum"),
+    none = F.lit(None).cast("string")
+    size = F.size("hist")
+    # Entries of one run stand together; a run starts where the entry before has another one.
+    starts = F.filter(
+        F.sequence(F.lit(0), size - 1), lambda i: ~F.get("hist", i - 1)["run"].eqNullSafe(F.get("hist", i)["run"])
     )
 
+    def gathered(start: Column, nth: Column) -> Column:
+        entries = F.slice("hist", start + 1, F.coalesce(F.get("starts", nth + 1), size) - start)
+        first = F.get("hist", start)
+        return F.struct(
+            first["run"].alias("run"), first["next"].alias("next"), F.transform(entries, lambda e: e["file_md5sum"]).alias("md5sums")
+        )
+
+    def pair(run: Column, old: Column, new: Column) -> Column:
+        return F.struct(run.alias("run"), old.alias("old_md5sum"), new.alias("new_md5sum"))
+
+    def pairs(here: Column, nth: Column) -> Column:
+        before, after = F.get("runs", nth - 1), F.get("runs", nth + 1)
+        previous = F.when(before["next"] == here["run"], before["md5sums"]).otherwise(F.array(none))
+        changes = F.transform(
+            here["md5sums"], lambda new: F.transform(previous, lambda old: pair(here["run"], old, new))
+        )
+        gone = here["next"].isNotNull() & ~after["run"].eqNullSafe(here["next"])
+        deletions = F.when(gone, F.transform(here["md5sums"], lambda old: pair(here["next"], old, none)))
+        return F.concat(F.flatten(changes), F.coalesce(deletions, F.array()))
+
+    keys = [c for c in histories.columns if c != "hist"]
+    runs = histories.withColumn("starts", starts).withColumn("runs", F.transform("starts", gathered))
+    return runs.select(*keys, F.explode(F.flatten(F.transform("runs", pairs))).alias("p")).select(*keys, "p.*")
+
 
 def file_operations_by_name(records: DataFrame) -> DataFrame:
     """File operations that match history on file name and version alone.
@@ -326,10 +350,10 @@ def file_operations_by_name(records: DataFrame) -> DataFrame:
     bags that have a run ``v``.
     """
     names = name_histories(records, ["file_md5sum"])
-    cells = names.select("file_name", "bags", F.explode("hist").alias("h")).select(
-        "file_name", "bags", F.col("h.version").alias("version"), F.col("h.file_md5sum").alias("file_md5sum")
+    entries = F.transform(
+        "hist", lambda h: F.struct(h["version"].alias("run"), (h["version"] + 1).alias("next"), h["file_md5sum"].alias("file_md5sum"))
     )
-    pairs = _pairs_by_version(cells, ["file_name"])
+    pairs = _with_pairs(names.withColumn("hist", entries)).withColumnRenamed("run", "version")
     per_bag = pairs.select(
         "file_name", "version", "old_md5sum", "new_md5sum", F.explode("bags").alias("b")
     ).select(F.col("b.bucket").alias("bucket"), F.col("b.bag").alias("bag"), "file_name", "version", "old_md5sum", "new_md5sum")

@@ -227,44 +227,33 @@ def resurrected_files(operations: DataFrame) -> DataFrame:
     """Files created again after a deletion, and whether the content came back.
 
     ``operations`` arrive partitioned by file (as ``file_operations``
-    produces them).  Each deletion run is summarised with the checksums it
-    removed, and a range window over the file's runs carries the latest
-    deletion strictly before each creation, so no join is needed.
+    produces them).  Each run of a file is summarised with the checksums it
+    removed and created, and a range window over the file's runs carries the
+    latest deletion strictly before each creation, so no join is needed.
     """
-    deletions = (
-        operations.where(F.col("operation") == schemas.FILE_DELETED)
+    deleted, created = F.col("operation") == schemas.FILE_DELETED, F.col("operation") == schemas.FILE_CREATED
+    runs = (
+        operations.where(deleted | created)
         .groupBy(*FILE, "fixity_date")
-        .agg(F.collect_set("old_md5sum").alias("removed"))
-        .select(
-            *FILE,
-            "fixity_date",
-            F.lit(None).cast("string").alias("new_md5sum"),
-            F.struct(F.col("fixity_date").alias("at"), F.col("removed")).alias("deletion"),
+        .agg(
+            F.collect_set(F.when(deleted, F.col("old_md5sum"))).alias("removed"),
+            F.collect_set(F.when(created, F.col("new_md5sum"))).alias("added"),
         )
-    )
-    creations = operations.where(F.col("operation") == schemas.FILE_CREATED).select(
-        *FILE,
-        "fixity_date",
-        "new_md5sum",
-        F.lit(None).cast("struct<at:timestamp,removed:array<string>>").alias("deletion"),
+        .withColumn("deletion", F.when(F.size("removed") > 0, F.struct(F.col("fixity_date").alias("at"), "removed")))
     )
     earlier = (
         Window.partitionBy(*FILE)
         .orderBy(F.unix_micros("fixity_date"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    returns = (
-        creations.unionByName(deletions)
-        .withColumn("previous", F.max("deletion").over(earlier))
-        .where(F.col("new_md5sum").isNotNull() & F.col("previous").isNotNull())
-    )
-    return returns.select(
+    returns = runs.withColumn("previous", F.max("deletion").over(earlier)).where(F.col("previous").isNotNull())
+    return returns.select(*FILE, "fixity_date", "previous", F.explode("added").alias("new_md5sum")).select(
         *FILE,
         "fixity_date",
         F.col("previous.at").alias("deleted_at"),
         "new_md5sum",
         F.array_contains("previous.removed", F.col("new_md5sum")).alias("same_content"),
-    ).distinct()
+    )
 
 
 def latest_changes(operations: DataFrame, records: DataFrame) -> DataFrame:

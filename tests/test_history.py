@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from bagwatch.operators import history
+from bagwatch.operators import history, reports
 from tests.builders import ledger, t
 
 LIFE = [
@@ -87,3 +87,22 @@ def test_content_timeline(spark):
         ("back", "E", day(1), day(2), 1),
         ("back", "E", day(3), None, 1),
     } <= periods
+
+
+def test_operations_pair_conflicting_rows_without_sorting_the_ledger(spark):
+    """A file's rows stay in one history row until they are paired, so no task sorts them all."""
+    rows = [
+        ("b", "x", "f", "A", 1), ("b", "x", "f", "B", 1), ("b", "x", "f", None, 3), ("b", "x", "f", "B", 4), ("b", "x", "f", "C", 4),
+        ("b", "x", "g", "G", 1), ("b", "x", "g", "G", 2), ("b", "x", "g", "G", 3), ("b", "x", "g", "G", 4),
+    ]
+    operations = history.file_operations(ledger(spark, rows * 2))
+    plan = operations._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "collect_set" in plan
+    got = sorted((r.file_name, r.fixity_date.day, r.old_md5sum or "", r.new_md5sum or "", r.operation) for r in operations.collect())
+    assert got == [
+        ("f", 2, "", "A", "FILE_CREATED"), ("f", 2, "", "B", "FILE_CREATED"), ("f", 3, "A", "", "FILE_DELETED"),
+        ("f", 3, "B", "", "FILE_DELETED"), ("f", 5, "", "B", "FILE_CREATED"), ("f", 5, "", "C", "FILE_CREATED"),
+        ("g", 2, "", "G", "FILE_CREATED"), ("g", 3, "G", "G", ""), ("g", 4, "G", "G", ""), ("g", 5, "G", "G", ""),
+    ]
+    returned = {(r.new_md5sum, r.fixity_date.day, r.deleted_at.day, r.same_content) for r in reports.resurrected_files(operations).collect()}
+    assert returned == {("B", 5, 3, True), ("C", 5, 3, False)}
