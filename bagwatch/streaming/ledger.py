@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bagwatch import schemas
 from bagwatch.operators import history, inventory
 from bagwatch.operators import notifications as notes
-from bagwatch.plans.jobs import materialize, snapshot_bags
+from bagwatch.plans.jobs import requested_bags, snapshot_bags
 from bagwatch.sources import ledger, storage
 from bagwatch.sources.ledger import partitions_with_latest_runs
 from bagwatch.streaming import sinks
@@ -110,7 +110,7 @@ def start_fixity_on_change(
     def handle(batch: DataFrame, batch_id: int) -> None:
         with storage.scratch_until_done():
             objects = inventory.normalize_checksums(read_objects())
-            bags = materialize(notes.requested_bags(batch, inventory.discover_bags(objects)), "routed")
+            bags = requested_bags(batch, objects)
             if bags.isEmpty():
                 return
             run_id = f"{run_prefix}-{_stream_id(checkpoint)}-{batch_id:09d}"

@@ -5,7 +5,8 @@ import time
 from datetime import timedelta
 
 from bagwatch import schemas
-from bagwatch.operators import history
+from bagwatch.operators import history, inventory
+from bagwatch.plans import jobs
 from bagwatch.streaming import events as stream_events
 from bagwatch.streaming import ledger as stream_ledger
 from bagwatch.streaming.events import merge_sessions
@@ -100,3 +101,22 @@ def test_each_change_batch_snapshots_the_current_listing(spark, workdir):
         runs.setdefault((r.fixity_date, r.run), set()).add(r.file_name)
     assert [len(files) for _, files in sorted(runs.items())] == [1, 2, 3]
     assert len({time for time, _ in runs}) == 3
+
+
+def test_a_change_run_reads_the_listing_once_for_routing_and_once_for_the_payload(spark, workdir):
+    """Also where an object lacks its MD5, which is looked up apart from the others."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    listed = inventory.normalize_checksums(listing(spark, [("b1", "x/data/a"), ("b1", "x/data/b", None), ("b1", "y/data/c")]))
+    objects = listed.mapInPandas(count, listed.schema)
+    contents = spark.createDataFrame([("b1", "x/data/b", T0, bytearray(b"b"))], "bucket string, name string, updated timestamp, content binary")
+    events = spark.createDataFrame([note(1, 0, "x/data/a"), note(2, 1, "x")], schemas.NOTIFICATIONS)
+    bags = jobs.requested_bags(events, objects)
+    assert [tuple(r) for r in bags.collect()] == [("b1", "x")] and seen.value == 3
+    run = jobs.snapshot_bags(objects, contents, os.path.join(workdir, "ledger"), os.path.join(workdir, "store"), T0, "run", bags)
+    assert {r.file_name for r in run.appended.collect()} == {"x/data/a", "x/data/b"} and seen.value == 6
